@@ -77,3 +77,8 @@ def dotted_ipv4_to_long(c: str | Column, strict: bool) -> Column:
     if strict:
         ok = (F.size(parts) == 4) & digits & F.forall(parts, lambda p: p.try_cast("long") <= 255)
     return F.when(ok, value)
+
+
+def utc_date(ts: str | Column) -> Column:
+    """Calendar date of ``ts`` in UTC, whatever the session zone is."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(col(ts)) / F.lit(86_400_000_000)).cast("int"))

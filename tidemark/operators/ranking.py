@@ -39,9 +39,11 @@ def rank_within(df: DataFrame, partition: Sequence[str], order: Sequence[Column]
     if not partition:
         return global_index(df, order, "_idx").withColumn(out, (F.col("_idx") + 1).cast("int")).drop("_idx")
     d = global_index(df, [*[F.col(p).asc_nulls_first() for p in partition], *order], "_idx")
-    starts = d.groupBy(*partition).agg(F.min("_idx").alias("_start"))
-    cond = [d[p].eqNullSafe(starts[p]) for p in partition]
-    j = d.join(starts, cond).select(d["*"], starts["_start"])
+    keys = [f"_key{i}" for i in range(len(partition))]
+    starts = d.groupBy(*partition).agg(F.min("_idx").alias("_start")).select(
+        *[F.col(p).alias(k) for p, k in zip(partition, keys)], "_start")
+    cond = [F.col(p).eqNullSafe(F.col(k)) for p, k in zip(partition, keys)]
+    j = d.join(starts, cond).drop(*keys)
     return j.withColumn(out, (F.col("_idx") - F.col("_start") + 1).cast("int")).drop("_idx", "_start")
 
 
