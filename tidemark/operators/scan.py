@@ -107,12 +107,9 @@ def last_before(
     part = list(partition)
     tmp = f"_v_{out}"
     d = df.withColumn(tmp, value)
-    ordkey = F.struct(*[F.col(c) for c in order])
-    summary = (
-        d.where(F.col(tmp).isNotNull())
-        .groupBy(*part, BUCKET)
-        .agg(F.max_by(F.col(tmp), ordkey).alias("_b"))
-    )
+    # every (partition, bucket) present needs a summary row, even one without a value
+    keyed = F.when(F.col(tmp).isNotNull(), F.struct(*[F.col(c) for c in order], F.col(tmp).alias("_val")))
+    summary = d.groupBy(*part, BUCKET).agg(F.max(keyed)["_val"].alias("_b"))
     w_sum = Window.partitionBy(*part).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(*part, BUCKET, F.last("_b", ignorenulls=True).over(w_sum).alias("_carry"))
     d = d.join(carry, [*part, BUCKET], "left")
