@@ -83,3 +83,15 @@ def test_live_counts_resume_without_double_counting(spark, small_dir, tmp_path):
     assert_same(out, expected)
     carts = jobs.live_cart_state(spark, dest, run=f"c1-{RUN}")
     assert_same(carts, shop.cart_state(spark, small_dir).toPandas())
+
+
+def test_fraud_stream_alerts_once_across_restart_and_replay(spark, small_dir, tmp_path):
+    dest = str(tmp_path)
+    paths = _stage(spark, small_dir, "transactions", dest, 4)
+    _release(paths[:2], dest, "transactions")
+    jobs.fraud_alerts_stream(spark, dest, run=f"a1-{RUN}")
+    _release(paths[2:], dest, "transactions")
+    # the second file arrives again under a new name: its rows must not alert twice
+    os.link(paths[1], os.path.join(dest, "transactions.parquet", "part-999.parquet"))
+    out = jobs.fraud_alerts_stream(spark, dest, run=f"a1-{RUN}")
+    assert_same(out, sensors.fraud_alerts_batch(spark, small_dir).toPandas())

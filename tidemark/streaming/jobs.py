@@ -8,6 +8,8 @@ starting over.
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -288,3 +290,96 @@ def live_unique_visitors(spark: SparkSession, data_dir: str, run: str | None = N
     run_to_end(src.writeStream.option("checkpointLocation", f"{folder}/checkpoint").foreachBatch(job.process))
     job.flush(spark)
     return job.results(spark).select("hour", "visitors")
+
+
+# --- fraud -------------------------------------------------------------------------------------
+
+_ALERT_SCHEMA = "account_id long, seq long, ts timestamp, amount double, small_amount double"
+_LAST_CHARGE_SCHEMA = "amount double, ts_us long, seq long"
+
+
+def _detect_probe_then_large(small: float, large: float, within_ms: int):
+    import pandas as pd
+
+    def detect(key, chunks, state):
+        if state.hasTimedOut:
+            state.remove()
+            return
+        rows = pd.concat(list(chunks), ignore_index=True)
+        rows = rows[rows["amount"].notna()].drop_duplicates("seq").sort_values("seq")
+        ts_us = rows["ts"].astype("datetime64[us]").astype("int64")
+        rows = rows.assign(ts_us=ts_us.values)
+        if state.exists:
+            amount, prev_us, prev_seq = state.get
+            rows = rows[rows["seq"] > prev_seq]
+            prev = pd.DataFrame({"amount": [amount], "ts_us": [prev_us], "seq": [prev_seq]})
+        else:
+            prev = pd.DataFrame({"amount": pd.Series([], dtype="float64"), "ts_us": pd.Series([], dtype="int64"),
+                                 "seq": pd.Series([], dtype="int64")})
+        if len(rows):
+            chain = pd.concat([prev, rows[["amount", "ts_us", "seq"]]], ignore_index=True)
+            before = chain.shift(1).iloc[len(prev):]
+            cur = chain.iloc[len(prev):]
+            gap = cur["ts_us"] - before["ts_us"]
+            hit = (before["amount"] < small) & (cur["amount"] > large) & (gap > 0) & (gap < within_ms * 1000)
+            hits = rows.loc[hit.values]
+            last = chain.iloc[-1]
+            state.update((float(last["amount"]), int(last["ts_us"]), int(last["seq"])))
+            if len(hits):
+                yield pd.DataFrame({
+                    "account_id": hits["account_id"].values, "seq": hits["seq"].values, "ts": hits["ts"].values,
+                    "amount": hits["amount"].values, "small_amount": before["amount"][hit.values].values,
+                })
+        state.setTimeoutDuration(within_ms)
+
+    return detect
+
+
+def fraud_alerts_stream(spark: SparkSession, data_dir: str, run: str | None = None,
+                        files_per_trigger: int | None = 1, console_rows: int = 20) -> DataFrame:
+    """Stream of probe-then-large-charge alerts, keyed by account.
+
+    Each account keeps only its last non-null charge; the state expires after
+    60 s without input.  Alerts of a micro-batch go to an alert log (one
+    partition per batch, so a replayed batch replaces its alerts) and, like
+    Spark's console sink, the first ``console_rows`` of each batch are printed
+    to the driver's standard error (0 turns the console off).  The returned
+    table is the whole log.
+    """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    folder = job_folder(spark, "fraud_alerts", run)
+    log = f"{folder}/alerts"
+    tx = stream(spark, data_dir, "transactions", files_per_trigger).select("account_id", "seq", "ts", "amount")
+    alerts = tx.groupBy("account_id").applyInPandasWithState(
+        _detect_probe_then_large(1.00, 500.00, 60_000), _ALERT_SCHEMA, _LAST_CHARGE_SCHEMA, "append",
+        GroupStateTimeout.ProcessingTimeTimeout)
+
+    def fan_out(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        write_batch(batch, log, batch_id)
+        if console_rows:
+            print(f"-- fraud alerts, batch {batch_id}", file=sys.stderr)
+            for row in batch.take(console_rows):
+                print(row, file=sys.stderr)
+        batch.unpersist()
+
+    # Processing-time timeouts make every trigger run another (empty) batch, so
+    # an available-now query would never finish; with empty batches off for
+    # this query, expired accounts are dropped in the next batch that has data.
+    key = "spark.sql.streaming.noDataMicroBatches.enabled"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "false")
+    try:
+        writer = (alerts.writeStream.outputMode("append").option("checkpointLocation", f"{folder}/checkpoint")
+                  .foreachBatch(fan_out))
+        run_to_end(writer)
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+    out = read_batches(spark, log)
+    if out is None:
+        return spark.createDataFrame([], _ALERT_SCHEMA)
+    return out.drop("batch_id")
