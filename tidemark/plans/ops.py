@@ -151,3 +151,24 @@ def due_tasks(spark: SparkSession, data_dir: str, as_of: datetime | None = None)
     t = t.where(F.col("due") <= F.lit(as_of))
     ranked = rank_within(t, ["queue"], [F.col("due").asc(), F.col("seq").asc()], out="position")
     return ranked.select("seq", "queue", "name", "args", "due", "position")
+
+
+def row_json_snapshot(requests: DataFrame, rows: DataFrame, key: str = "row_id") -> DataFrame:
+    """The published JSON snapshot of a row cache after its refresh requests.
+
+    ``requests`` holds ``key``, ``delay`` (milliseconds between refreshes; null
+    counts as 0) and ``seq``.  Only the latest request of a key (greatest
+    ``seq``) counts: a positive delay keeps the key's row published as JSON,
+    zero or less withdraws it.  ``rows`` holds at most one row per ``key``; all
+    of its columns go into the JSON text.  Returns one row per requested key:
+    ``key``, ``delay``, ``published`` and ``json`` (null when withdrawn or when
+    ``rows`` has no row for the key).  A null key is a key of its own.
+    """
+    delay = F.coalesce(F.col("delay").cast("long"), F.lit(0).cast("long"))
+    # greatest seq wins; max over the struct is deterministic for repeated seqs
+    latest = requests.groupBy(key).agg(F.max(F.struct(F.col("seq"), delay.alias("delay"))).alias("_r"))
+    latest = latest.select(key, F.col("_r.delay").alias("delay"))
+    body = rows.select(F.col(key).alias("_k"), F.to_json(F.struct(*[F.col(c) for c in rows.columns])).alias("_json"))
+    j = latest.join(body, latest[key].eqNullSafe(body["_k"]), "left")
+    published = (F.col("delay") > 0) & F.col("_json").isNotNull()
+    return j.select(key, "delay", published.alias("published"), F.when(published, F.col("_json")).alias("json"))
