@@ -44,12 +44,17 @@ def _spans(text: Column, pattern: str, kind: int) -> Column:
     return F.when(text.rlike(pattern), spans).otherwise(none)
 
 
+def _judged(word: Column) -> Column:
+    """Whether the models decide on a string: it is long and has letters and digits."""
+    return (F.length(word) >= 20) & word.rlike("[0-9]") & word.rlike("[A-Za-z]")
+
+
 def fit_model(docs: DataFrame, text: str = "text", sample: int = 2000) -> Column:
     """The log-likelihood ratio of each pair of characters, random over ordinary, as an array.
 
     Ordinary strings are the words and identifiers of about ``sample`` texts chosen by
-    hash, as written and in capitals, without those of a known form. Random strings
-    are digests of numbers in the usual alphabets.
+    hash, as written and in capitals, without those of a known form and those still to
+    be judged. Random strings are digests of numbers in the usual alphabets.
     """
     spark = docs.sparkSession
     total = max(1, docs.count())
@@ -58,6 +63,7 @@ def fit_model(docs: DataFrame, text: str = "text", sample: int = 2000) -> Column
     )
     plain = F.regexp_replace(F.regexp_replace("text", ASSIGN, " "), f"{ACCESS}|{HEX}", " ")
     ordinary = chosen.select(F.explode(F.regexp_extract_all(plain, F.lit(r"[A-Za-z0-9+/_=-]{4,}"), F.lit(0))).alias("word"))
+    ordinary = ordinary.where(~_judged(F.col("word")))
     ordinary = ordinary.select(F.explode(F.array("word", F.upper("word"))).alias("word"), F.lit(0).alias("random"))
     digest = F.sha2(F.col("id").cast("string"), 256)
     forms = F.array(digest, F.upper(digest), F.base64(F.unhex(digest)), F.translate(F.base64(F.unhex(digest)), "+/=", "-_"))
@@ -109,10 +115,7 @@ def with_spans(docs: DataFrame, model: Column, text: str = "text", least: float
     apart = lambda span: ~F.exists("base", lambda b: (b["start"] < span["end"]) & (span["start"] < b["end"]))
     random = F.filter(
         "strings",
-        lambda span: span["found"].rlike("[0-9]")
-        & span["found"].rlike("[A-Za-z]")
-        & apart(span)
-        & (_ratio(span["found"], model) > least),
+        lambda span: _judged(span["found"]) & apart(span) & (_ratio(span["found"], model) > least),
     )
     return rows.select("doc", "text", "base", F.array_sort(F.concat("base", random)).alias("spans"))
 
