@@ -52,6 +52,11 @@ def utc_text(spark: SparkSession, ts: str | Column, fmt: str) -> Column:
     return F.date_format(shifted, fmt)
 
 
+def strip(c: str | Column) -> Column:
+    """Text without white space at either end."""
+    return F.regexp_replace(col(c), r"^\s+|\s+$", "")
+
+
 def is_int_text(c: str | Column) -> Column:
     """Base-10 integer with an optional sign."""
     return col(c).rlike(r"^[+-]?[0-9]+$")

@@ -2,9 +2,10 @@
 
 ``row_number()`` over an unpartitioned window (a global rank) or over a key
 holding a large share of the rows runs in one task.  :func:`global_index`
-instead range-partitions the rows by the sort order, counts each partition,
-turns the counts into offsets (a table with one row per partition, safe to
-broadcast) and numbers rows inside each partition.  :func:`rank_within`
+instead range-partitions the rows by the sort order and saves them once with
+their partition number, because sorting again may cut the ranges elsewhere.  It
+counts each partition, turns the counts into offsets (a table with one row per
+partition, safe to broadcast) and numbers rows inside each partition.  :func:`rank_within`
 builds per-key positions on top of it, so a hot key is numbered by many
 tasks.  For small fixed k, :func:`top_per_key` keeps Spark's
 ``WindowGroupLimit``, which trims each partition before the shuffle.
@@ -22,7 +23,7 @@ def global_index(df: DataFrame, order: Sequence[Column], out: str = "_idx") -> D
     """Add ``out``: the 0-based position of each row in the total ``order``."""
     ordered = df.orderBy(*order).withColumn("_pid", F.spark_partition_id()).withColumn(
         "_mid", F.monotonically_increasing_id()
-    )
+    ).checkpoint()
     counts = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     offsets = counts.select(
         "_pid", "_first",
@@ -37,14 +38,14 @@ def global_index(df: DataFrame, order: Sequence[Column], out: str = "_idx") -> D
 def rank_within(df: DataFrame, partition: Sequence[str], order: Sequence[Column], out: str = "rank") -> DataFrame:
     """Add ``out``: 1-based position within ``partition`` by ``order`` (a row number)."""
     if not partition:
-        return global_index(df, order, "_idx").withColumn(out, (F.col("_idx") + 1).cast("int")).drop("_idx")
+        return global_index(df, order, "_idx").withColumn(out, F.col("_idx") + 1).drop("_idx")
     d = global_index(df, [*[F.col(p).asc_nulls_first() for p in partition], *order], "_idx")
     keys = [f"_key{i}" for i in range(len(partition))]
     starts = d.groupBy(*partition).agg(F.min("_idx").alias("_start")).select(
         *[F.col(p).alias(k) for p, k in zip(partition, keys)], "_start")
     cond = [F.col(p).eqNullSafe(F.col(k)) for p, k in zip(partition, keys)]
     j = d.join(starts, cond).drop(*keys)
-    return j.withColumn(out, (F.col("_idx") - F.col("_start") + 1).cast("int")).drop("_idx", "_start")
+    return j.withColumn(out, F.col("_idx") - F.col("_start") + 1).drop("_idx", "_start")
 
 
 def top_per_key(df: DataFrame, partition: Sequence[str], order: Sequence[Column], k: int, out: str = "rank") -> DataFrame:

@@ -19,14 +19,14 @@ _INDEX = f"""ix AS (SELECT ad_id, lower(ad_type) AS ad_type, ad_value AS base_va
 AD_INDEX_SQL = "WITH " + _INDEX + " SELECT * FROM ix"
 
 _TARGET = _INDEX + f""",
-rq AS (SELECT target_id, coalesce(locations, []) AS locations, {_terms('content')} AS page_terms
+rq AS (SELECT seq, target_id, coalesce(locations, []) AS locations, {_terms('content')} AS page_terms
        FROM ad_events WHERE action = 'request'),
-c AS (SELECT rq.target_id, ix.ad_id, CASE WHEN len(rq.page_terms) > 0 THEN 2 * ix.ecpm ELSE ix.ecpm END AS score,
+c AS (SELECT rq.seq, ix.ad_id, CASE WHEN len(rq.page_terms) > 0 THEN 2 * ix.ecpm ELSE ix.ecpm END AS score,
              list_sort(list_distinct(list_concat(ix.terms, rq.page_terms))) AS matched
       FROM rq JOIN ix ON len(list_intersect(rq.locations, ix.locations)) > 0),
-b AS (SELECT target_id, arg_max(ad_id, (score, ad_id)) AS ad_id, max(score) AS score,
-             arg_max(matched, (score, ad_id)) AS matched FROM c GROUP BY target_id),
-tg AS (SELECT rq.target_id, b.ad_id, b.score, b.matched FROM rq LEFT JOIN b USING (target_id))"""
+b AS (SELECT seq, arg_max(ad_id, (score, ad_id)) AS ad_id, max(score) AS score,
+             arg_max(matched, (score, ad_id)) AS matched FROM c GROUP BY seq),
+tg AS (SELECT rq.target_id, b.ad_id, b.score, b.matched FROM rq LEFT JOIN b USING (seq))"""
 
 TARGETED_ADS_SQL = "WITH " + _TARGET + " SELECT * FROM tg"
 

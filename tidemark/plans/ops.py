@@ -34,7 +34,7 @@ def log_frequencies(ops: DataFrame) -> DataFrame:
 def common_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     f = log_frequencies(_ops(spark, data_dir))
     ranked = rank_within(f, ["name", "severity", "hour"], [F.col("count").desc(), F.col("message").desc()])
-    return ranked.select("name", "severity", "hour", "message", "count", "rank")
+    return ranked.select("name", "severity", "hour", "message", "count", F.col("rank").cast("int").alias("rank"))
 
 
 def recent_logs(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
@@ -150,7 +150,7 @@ def due_tasks(spark: SparkSession, data_dir: str, as_of: datetime | None = None)
         as_of = ops.agg(F.max("ts")).first()[0]
     t = t.where(F.col("due") <= F.lit(as_of))
     ranked = rank_within(t, ["queue"], [F.col("due").asc(), F.col("seq").asc()], out="position")
-    return ranked.select("seq", "queue", "name", "args", "due", "position")
+    return ranked.select("seq", "queue", "name", "args", "due", F.col("position").cast("int").alias("position"))
 
 
 def row_json_snapshot(requests: DataFrame, rows: DataFrame, key: str = "row_id") -> DataFrame:

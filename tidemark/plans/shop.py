@@ -26,7 +26,7 @@ def view_counts(web: DataFrame) -> DataFrame:
 def item_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = view_counts(_web(spark, data_dir))
     ranked = rank_within(counts, [], [F.col("views").desc(), F.col("item").asc()])
-    return ranked.select("item", "views", "rank")
+    return ranked.select("item", "views", F.col("rank").cast("int").alias("rank"))
 
 
 def sessions(web: DataFrame) -> DataFrame:

@@ -79,11 +79,13 @@ def rejected_posts(social: DataFrame) -> DataFrame:
 
 
 def accepted_deletes(social: DataFrame) -> DataFrame:
-    """Deletes issued by the author of an accepted post."""
+    """The first delete of each accepted post by its author."""
     d = social.where((F.col("action") == "delete") & F.col("status_id").isNotNull()).select(
         "status_id", F.col("uid").alias("author"), F.col("seq").alias("del_seq"), F.col("ts").alias("deleted_at"))
     posts = accepted_posts(social).select("status_id", F.col("uid").alias("author"))
-    return d.join(posts, ["status_id", "author"])
+    first = F.min(F.struct("del_seq", "deleted_at")).alias("first")
+    return d.join(posts, ["status_id", "author"]).groupBy("status_id", "author").agg(first).select(
+        "status_id", "author", "first.*")
 
 
 def statuses(social: DataFrame) -> DataFrame:
@@ -169,7 +171,8 @@ def timeline_refill(spark: SparkSession, data_dir: str) -> DataFrame:
     purged = timeline_purge_rows(social).select("uid", "status_id")
     stored = stored_timelines(social).join(purged, ["uid", "status_id"], "left_anti")
     sizes = stored.groupBy("uid").agg(F.count(F.lit(1)).alias("n"))
-    short = sizes.where(F.col("n") < REFILL_BELOW).select("uid")
+    followers = follows(social).select(F.col("follower").alias("uid")).distinct()
+    short = followers.join(sizes, "uid", "full").where(F.coalesce("n", F.lit(0)) < REFILL_BELOW).select("uid")
     full = timelines(follows(social), statuses(social))
     refill = full.join(short, "uid", "left_semi").unionByName(stored.join(short, "uid", "left_semi"))
     refill = refill.select("uid", "status_id", "posted").distinct()

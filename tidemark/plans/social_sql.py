@@ -52,7 +52,8 @@ FROM tl JOIN st ON st.status_id = tl.status_id WHERE tl.position <= 30"""
 PURGED_ENTRIES_SQL = "WITH " + _POSTS + """,
 f AS (SELECT uid AS follower, other_uid AS author, seq, action FROM social_events
       WHERE action IN ('follow', 'unfollow') AND other_uid IS NOT NULL)
-SELECT DISTINCT f.follower AS uid, dl.status_id, dl.deleted_at FROM dl JOIN f ON f.author = dl.uid
+SELECT DISTINCT f.follower AS uid, dl.status_id, dl.deleted_at FROM
+(SELECT * FROM dl QUALIFY row_number() OVER (PARTITION BY status_id ORDER BY del_seq) = 1) dl JOIN f ON f.author = dl.uid
 WHERE f.seq = (SELECT max(seq) FROM f f2 WHERE f2.follower = f.follower AND f2.author = f.author AND f2.seq < dl.del_seq)
   AND f.action = 'follow'"""
 

@@ -302,9 +302,6 @@ def _detect_probe_then_large(small: float, large: float, within_ms: int):
     import pandas as pd
 
     def detect(key, chunks, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
         rows = pd.concat(list(chunks), ignore_index=True)
         rows = rows[rows["amount"].notna()].drop_duplicates("seq").sort_values("seq")
         ts_us = rows["ts"].astype("datetime64[us]").astype("int64")
@@ -330,21 +327,19 @@ def _detect_probe_then_large(small: float, large: float, within_ms: int):
                     "account_id": hits["account_id"].values, "seq": hits["seq"].values, "ts": hits["ts"].values,
                     "amount": hits["amount"].values, "small_amount": before["amount"][hit.values].values,
                 })
-        state.setTimeoutDuration(within_ms)
 
     return detect
 
 
 def fraud_alerts_stream(spark: SparkSession, data_dir: str, run: str | None = None,
-                        files_per_trigger: int | None = 1, console_rows: int = 20) -> DataFrame:
+                        files_per_trigger: int | None = 1, console: bool = True) -> DataFrame:
     """Stream of probe-then-large-charge alerts, keyed by account.
 
-    Each account keeps only its last non-null charge; the state expires after
-    60 s without input.  Alerts of a micro-batch go to an alert log (one
-    partition per batch, so a replayed batch replaces its alerts) and, like
-    Spark's console sink, the first ``console_rows`` of each batch are printed
-    to the driver's standard error (0 turns the console off).  The returned
-    table is the whole log.
+    Each account keeps only its last non-null charge, whose own time decides
+    whether it still matters, so results don't depend on when batches run.
+    Alerts of a micro-batch go to an alert log (one partition per batch, so a
+    replayed batch replaces its alerts), and the workers print each of them
+    unless ``console`` is off.  The returned table is the whole log.
     """
     from pyspark.sql.streaming.state import GroupStateTimeout
 
@@ -353,32 +348,17 @@ def fraud_alerts_stream(spark: SparkSession, data_dir: str, run: str | None = No
     tx = stream(spark, data_dir, "transactions", files_per_trigger).select("account_id", "seq", "ts", "amount")
     alerts = tx.groupBy("account_id").applyInPandasWithState(
         _detect_probe_then_large(1.00, 500.00, 60_000), _ALERT_SCHEMA, _LAST_CHARGE_SCHEMA, "append",
-        GroupStateTimeout.ProcessingTimeTimeout)
+        GroupStateTimeout.NoTimeout)
 
     def fan_out(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         write_batch(batch, log, batch_id)
-        if console_rows:
-            print(f"-- fraud alerts, batch {batch_id}", file=sys.stderr)
-            for row in batch.take(console_rows):
-                print(row, file=sys.stderr)
+        if console:
+            batch.foreach(lambda alert: print("fraud alert:", alert, file=sys.stderr))
         batch.unpersist()
 
-    # Processing-time timeouts make every trigger run another (empty) batch, so
-    # an available-now query would never finish; with empty batches off for
-    # this query, expired accounts are dropped in the next batch that has data.
-    key = "spark.sql.streaming.noDataMicroBatches.enabled"
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, "false")
-    try:
-        writer = (alerts.writeStream.outputMode("append").option("checkpointLocation", f"{folder}/checkpoint")
-                  .foreachBatch(fan_out))
-        run_to_end(writer)
-    finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
+    writer = alerts.writeStream.outputMode("append").option("checkpointLocation", f"{folder}/checkpoint")
+    run_to_end(writer.foreachBatch(fan_out))
     out = read_batches(spark, log)
     if out is None:
         return spark.createDataFrame([], _ALERT_SCHEMA)
