@@ -3,6 +3,7 @@ import os
 import re
 import sys
 from itertools import combinations
+from random import Random
 
 import pytest
 
@@ -73,6 +74,21 @@ def test_near_duplicate_groups_equal_those_of_all_pairs(spark):
         assert all(r.kept == (r.doc_id == r.component_id) for r in rows.values())
 
 
+def test_variants_of_one_text_are_grouped_as_by_all_pairs(spark):
+    random = Random(5)
+    texts = []
+    for _ in range(150):  # 0 to 8 words of 120 replaced: about half the pairs are similar enough
+        words = [f"w{i}" for i in range(120)]
+        for at in random.sample(range(120), random.randrange(9)):
+            words[at] = f"x{random.randrange(40)}"
+        texts.append(" ".join(words))
+    ids = [*range(len(texts)), 3, 3]
+    texts += [texts[3], "a text of another kind that has the same id"]
+    groups, _ = _groups(texts[:150], 4)
+    rows = near_dedup.near_duplicates(table(spark, texts, ids), words=4).where("n_shingles > 50").collect()
+    assert len(rows) == 151 and all(r.component_id == groups[r.doc_id] for r in rows)
+
+
 def test_near_duplicates_of_odd_and_empty_tables(spark):
     docs = table(spark, ODD_TEXTS, ODD_IDS)
     rows = near_dedup.near_duplicates(docs).collect()

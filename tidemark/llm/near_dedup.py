@@ -7,9 +7,16 @@ without one of its values, and such a pair always shares a key. Two texts at a
 similarity of 0.8 differ in 14 values on average and miss every key with a
 probability of 3 in a million. Candidates are confirmed on the full word sets.
 
-Buckets are never expanded into all pairs. First each text is compared with one
+Keys are never expanded into all pairs. First each text is compared with one
 text that shares a key with it, which settles large groups of copies. Then only
-texts of one bucket that are still in different groups are compared.
+texts of one key that are still in different groups are compared.
+
+Where more than ``CROWD`` texts share a key, most are variants of one text that
+differ in wording of their own. Shingles that at most ``RARE`` of these texts have
+are set apart. Two texts either share such a shingle, which gives few pairs, or
+have no more in common than their other shingles. That bound rules out most pairs
+before they are made. The text with the fewest rare shingles is compared with all
+others first, as it is the likeliest source of the variants.
 """
 
 from __future__ import annotations
@@ -24,6 +31,7 @@ from tidemark.llm.common import saved, shingle_hashes, utf8, word_hashes, words_
 from tidemark.llm.components import components
 
 CHUNKS, CHUNK = 12, 6
+CROWD, RARE = 32, 16
 _RANDOM = np.random.default_rng(20)
 _FLIP = _RANDOM.integers(2**32, size=(CHUNKS * CHUNK, 1), dtype=np.uint32)
 _TIMES = _RANDOM.integers(2**32, size=(CHUNKS * CHUNK, 1), dtype=np.uint32) | np.uint32(1)
@@ -90,6 +98,11 @@ def _sizes_allow(a: str, b: str, percent: int) -> Column:
     return 100 * F.least(a, b) >= percent * F.greatest(a, b)
 
 
+def _may_link(size: str, common: str, other: str, percent: int) -> Column:
+    """Whether a text that shares at most ``common`` shingles can be similar to one of size ``other``."""
+    return (100 + percent) * F.col(common) >= percent * (F.col(size) + F.col(other))
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose full sets reach the similarity."""
 
@@ -148,6 +161,39 @@ def near_duplicates(
     )
 
 
+def _rare_shingles(texts: DataFrame, width: int) -> DataFrame:
+    """Rows (shingle, node) for the shingles that at most ``RARE`` of the texts have."""
+
+    def run(batches):
+        for batch in batches:
+            for node, text in zip(batch.column(0), batch.column(1), strict=True):
+                found = pa.array(shingle_set(text.as_py(), width).view(np.int64))
+                yield pa.RecordBatch.from_arrays([found, pa.repeat(node, len(found))], ["shingle", "node"])
+
+    shingles = texts.mapInArrow(run, "shingle long, node long")
+    rare = shingles.groupBy("shingle").agg(F.count("*").alias("texts")).where(F.col("texts") <= RARE)
+    return shingles.join(rare, "shingle")
+
+
+def _mixed(entries: DataFrame, groups: DataFrame) -> DataFrame:
+    """The entries of keys whose texts are in several groups, with the key's largest group."""
+    grouped = entries.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    main = (
+        grouped.groupBy("key", "component")
+        .agg(F.count("*").alias("members"), F.min("size").alias("least"))
+        .groupBy("key")
+        .agg(
+            F.max(F.struct("members", "component")).alias("main"),
+            F.sum("members").alias("members"),
+            F.min("least").alias("least"),
+            F.count("*").alias("groups"),
+        )
+        .where("groups > 1")
+        .select("key", F.col("main.component").alias("main"), "members", "least")
+    )
+    return saved(grouped.join(main, "key"))
+
+
 def _links(entries: DataFrame, source: DataFrame, words: int, percent: int) -> DataFrame:
     """Links that connect what all links between texts sharing a key connect."""
     members = entries.select(F.col("node").alias("doc_id")).distinct()
@@ -155,30 +201,51 @@ def _links(entries: DataFrame, source: DataFrame, words: int, percent: int) -> D
 
     stars = entries.where("first < node").groupBy(F.col("node").alias("b")).agg(F.min("first").alias("a")).select("a", "b")
     near = saved(_confirmed(stars, texts, words, percent))
-    groups = components(near)
+    mixed = _mixed(entries.drop("first"), components(near))
 
-    grouped = entries.join(groups, "node", "left").select(
-        "key", "node", "size", F.coalesce("component", "node").alias("component")
-    )
-    largest = (
-        grouped.groupBy("key", "component")
-        .agg(F.count("*").alias("members"))
+    crowd = mixed.where(F.col("members") > CROWD).select(F.col("node").alias("doc_id")).distinct()
+    rare = saved(_rare_shingles(texts.join(crowd, "doc_id", "left_semi"), words))
+    repeated = texts.groupBy(F.col("doc_id").alias("node")).count().where("count > 1")
+    known = rare.groupBy("node").agg(F.count("*").alias("rare")).join(repeated, "node", "left_anti")
+    common = F.when(F.col("members") > CROWD, F.col("size") - F.coalesce("rare", F.lit(0))).otherwise(F.col("size"))
+    entries = saved(mixed.join(known, "node", "left").select("key", "node", "size", "members", common.alias("common")))
+
+    centres = (
+        entries.where(F.col("members") > CROWD)
         .groupBy("key")
-        .agg(F.max(F.struct("members", "component")).alias("main"), F.count("*").alias("groups"))
-        .where("groups > 1")
-        .select("key", F.col("main.component").alias("main"))
+        .agg(F.max(F.struct(F.col("common") / F.col("size"), "size", "node")).alias("centre"))
     )
-    mixed = saved(grouped.join(largest, "key"))
-    outside = mixed.where("component <> main").select(
-        "key", F.col("node").alias("a"), F.col("size").alias("size_a"), F.col("component").alias("group_a")
+    spokes = (
+        entries.join(centres, "key")
+        .where(_may_link("size", "common", "centre.size", percent))
+        .groupBy("node")
+        .agg(F.max("centre").alias("centre"))
+        .select(F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b"))
+        .where("a < b")
+        .distinct()
     )
-    pairs = (
+    near = saved(near.unionByName(_confirmed(spokes, texts, words, percent)))
+    groups = components(near)
+
+    mixed = _mixed(entries.drop("members"), groups)
+    outside = mixed.where("component <> main").where(_may_link("size", "common", "least", percent))
+    outside = outside.select("key", *(F.col(c).alias(f"{c}_a") for c in ("node", "size", "common", "component")))
+    by_key = (
         outside.join(mixed, "key")
-        .where("component <> group_a and (component = main or a < node)")
+        .where("component <> component_a and (component = main or node_a < node)")
         .where(_sizes_allow("size", "size_a", percent))
-        .select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b"))
-        .distinct()
+        .where(_may_link("size", "common", "size_a", percent) & _may_link("size_a", "common_a", "size", percent))
+        .select(F.least("node_a", "node").alias("a"), F.greatest("node_a", "node").alias("b"))
+    )
+    placed = rare.where("texts > 1").join(groups, "node", "left")
+    placed = placed.select("shingle", "node", F.coalesce("component", "node").alias("component"))
+    by_shingle = (
+        placed.toDF("shingle", "a", "component_a")
+        .join(placed.withColumnRenamed("node", "b"), "shingle")
+        .where("a < b and component <> component_a")
+        .select("a", "b")
     )
+    pairs = by_key.unionByName(by_shingle).distinct()
     return groups.toDF("b", "a").unionByName(_confirmed(pairs, texts, words, percent))
 
 
