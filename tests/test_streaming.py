@@ -3,7 +3,9 @@ a restart from the checkpoint, and a replayed prefix of the input."""
 
 import os
 import uuid
+from datetime import datetime, timedelta, timezone
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 from conftest import assert_same
@@ -53,6 +55,25 @@ def test_window_stream_matches_batch_across_batches_and_restart(spark, small_dir
     assert_same(resumed, expected.toPandas())
 
 
+def test_window_streams_resumed_twice_equal_the_batch_result(spark, tmp_path):
+    start = datetime(2024, 3, 1, tzinfo=timezone.utc)
+    # Made-up readings: the second file closes no window, the third adds to one left open and closes all before it.
+    files = [[(1, 0, 50.0), (2, 20, 60.0), (3, 40, 70.0)], [(4, 40.5, 80.0)], [(5, 40.2, 90.0), (6, 90, 40.0)]]
+    types = {"seq": pa.int64(), "sensor_id": pa.string(), "ts": pa.timestamp("us", "UTC"),
+             "temperature": pa.float64(), "shard": pa.int32()}
+    folder = tmp_path / "readings.parquet"
+    folder.mkdir()
+    for n, rows in enumerate(files):
+        rows = [(seq, "s", start + timedelta(seconds=at), value, 0) for seq, at, value in rows]
+        pq.write_table(pa.table([pa.array(c, t) for c, t in zip(zip(*rows), types.values())], names=list(types)),
+                       folder / f"part-{n}.parquet")
+        for stream, batch in ((jobs.avg_temperature_stream, sensors.avg_temperature_batch),
+                              (jobs.exactly_once_window_avg_files, sensors.global_window_avg_batch),
+                              (jobs.replay_safe_window_avg, sensors.global_window_avg_batch)):
+            found = stream(spark, str(tmp_path), run=f"{stream.__name__}-{RUN}")
+            assert_same(found, batch(spark, str(tmp_path)).toPandas())
+
+
 def test_exactly_once_lines_and_replay_safe_delivery(spark, small_dir, tmp_path):
     dest = str(tmp_path)
     _split(spark, small_dir, "readings", dest, 3)

@@ -19,7 +19,7 @@ from tidemark.plans.ops import PRECISIONS
 from tidemark.sources.tables import stream
 from tidemark.streaming.runtime import job_folder, run_to_end
 from tidemark.streaming.sinks import DeliveredBatches, current_rows, read_batches, upsert_batch, write_batch
-from tidemark.streaming.windows import ExactWindowStream
+from tidemark.streaming.windows import ExactWindowStream, united
 
 EMPTY = "empty"
 
@@ -33,15 +33,14 @@ def avg_temperature_stream(spark: SparkSession, data_dir: str, run: str | None =
                            files_per_trigger: int | None = 1) -> DataFrame:
     """Mean Celsius per sensor per 1 s window behind a 5 s watermark, as a stream.
 
-    Results are written to a table as windows close; at the end of input the
-    remaining windows close too.
+    Results are written to a table as windows close. At the end of input the
+    windows still open are returned too; a resumed run may still change them.
     """
     folder = job_folder(spark, "avg_temperature", run)
     job = ExactWindowStream(folder, 1, 5_000, ["sensor_id", "temperature"], _mean_celsius)
     src = stream(spark, data_dir, "readings", files_per_trigger)
     run_to_end(src.writeStream.option("checkpointLocation", f"{folder}/checkpoint").foreachBatch(job.process))
-    job.flush(spark)
-    return job.results(spark).select("sensor_id", "window_start", "window_end", "avg_celsius")
+    return united(job.results(spark), job.flush(spark)[0]).select("sensor_id", "window_start", "window_end", "avg_celsius")
 
 
 def _global_mean(spark: SparkSession):
@@ -61,7 +60,9 @@ def exactly_once_window_avg_files(spark: SparkSession, data_dir: str, run: str |
     A window's line is written in the micro-batch where it closes, into that
     batch's own folder; files of a batch that failed are replaced when the
     batch is replayed, and readers see only batches the checkpoint has
-    committed.  ``interval`` (e.g. ``"10 seconds"``) sets the commit cadence
+    committed.  Lines of windows still open at the end of input go to a folder
+    of their own, named by the last batch, and are replaced when a resumed run
+    takes in more.  ``interval`` (e.g. ``"10 seconds"``) sets the commit cadence
     of a long-running query; by default everything available is processed.
     """
     folder = job_folder(spark, "window_avg_files", run)
@@ -78,28 +79,37 @@ def exactly_once_window_avg_files(spark: SparkSession, data_dir: str, run: str |
         w.trigger(processingTime=interval).start()
         return spark.read.text(lines)
     run_to_end(w)
-    job.flush(spark)
-    last = read_batches(spark, f"{folder}/results").agg(F.max("batch_id")).first()[0]
-    _write_lines(spark, job, lines, last)
-    out = spark.read.text(lines).select(F.regexp_extract("value", r"^\(([^,]*),", 1).alias("window_end_text"),
-                                        F.regexp_extract("value", r",([^)]*)\)$", 1).try_cast("double").alias("avg_temperature"))
-    return out
+    still_open, last = job.flush(spark)
+    at_end = f"{folder}/lines_at_end"
+    if still_open is not None:
+        write_batch(_lines(still_open), at_end, last, fmt="text")
+    committed, ended = (read_batches(spark, path, fmt="text") for path in (lines, at_end))
+    if ended is not None and "batch_id" in ended.columns:
+        ended = ended.where(F.col("batch_id") == last)
+    return united(*(t if t is None else t.select("value") for t in (committed, ended))).select(
+        F.regexp_extract("value", r"^\(([^,]*),", 1).alias("window_end_text"),
+        F.regexp_extract("value", r",([^)]*)\)$", 1).try_cast("double").alias("avg_temperature"))
+
+
+def _lines(results: DataFrame) -> DataFrame:
+    text = F.format_string("(%s,%s)", F.col("window_end_text"), F.col("avg_temperature").cast("string"))
+    return results.select(text.alias("value"))
 
 
 def _write_lines(spark: SparkSession, job: ExactWindowStream, lines: str, batch_id: int) -> None:
     r = read_batches(spark, f"{job.folder}/results")
     if r is None:
         return
-    now = r.where(F.col("batch_id") == batch_id)
-    text = F.format_string("(%s,%s)", F.col("window_end_text"), F.col("avg_temperature").cast("string"))
-    write_batch(now.select(text.alias("value")), lines, batch_id, fmt="text")
+    write_batch(_lines(r.where(F.col("batch_id") == batch_id)), lines, batch_id, fmt="text")
 
 
 def replay_safe_window_avg(spark: SparkSession, data_dir: str, run: str | None = None,
                            files_per_trigger: int | None = 1, show: bool = False) -> DataFrame:
     """The same global 1 s means, delivered to a plain (appending) sink once per
     completed micro-batch; batch ids already delivered are skipped on replay,
-    so delivery is at least once.  With ``show`` each delivered row is printed."""
+    so delivery is at least once.  Windows still open at the end of input are
+    returned but not delivered, as a resumed run may still change them.  With
+    ``show`` each delivered row is printed."""
     folder = job_folder(spark, "replay_safe_window_avg", run)
     job = ExactWindowStream(folder, 1, 5_000, ["temperature"], _global_mean(spark))
     delivered = DeliveredBatches(spark, f"{folder}/delivered")
@@ -109,6 +119,8 @@ def replay_safe_window_avg(spark: SparkSession, data_dir: str, run: str | None =
         if delivered.done(batch_id):
             return
         rows = read_batches(spark, f"{folder}/results")
+        if rows is None:
+            return
         rows = rows.where(F.col("batch_id") == batch_id).drop("batch_id")
         rows.write.mode("append").parquet(sink)
         if show:
@@ -122,9 +134,7 @@ def replay_safe_window_avg(spark: SparkSession, data_dir: str, run: str | None =
 
     src = stream(spark, data_dir, "readings", files_per_trigger)
     run_to_end(src.writeStream.option("checkpointLocation", f"{folder}/checkpoint").foreachBatch(process))
-    job.flush(spark)
-    deliver(read_batches(spark, f"{folder}/results").agg(F.max("batch_id")).first()[0])
-    return spark.read.parquet(sink).distinct()
+    return united(read_batches(spark, sink), job.flush(spark)[0]).distinct()
 
 
 def sensor_upsert_stream(spark: SparkSession, data_dir: str, run: str | None = None,
@@ -288,8 +298,7 @@ def live_unique_visitors(spark: SparkSession, data_dir: str, run: str | None = N
     src = stream(spark, data_dir, "web_events", files_per_trigger).select(
         "seq", "ts", visitor_id(F.col("token")).alias("visitor"))
     run_to_end(src.writeStream.option("checkpointLocation", f"{folder}/checkpoint").foreachBatch(job.process))
-    job.flush(spark)
-    return job.results(spark).select("hour", "visitors")
+    return united(job.results(spark), job.flush(spark)[0]).select("hour", "visitors")
 
 
 # --- fraud -------------------------------------------------------------------------------------

@@ -22,10 +22,11 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[
      .partitionBy("batch_id", *partition_by).format(fmt).save(path))
 
 
-def read_batches(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
+def read_batches(spark: SparkSession, path: str, before: int | None = None,
+                 fmt: str = "parquet") -> DataFrame | None:
     """All batches of the table at ``path`` (those with id < ``before`` if given), or None if empty."""
     try:
-        df = spark.read.parquet(path)
+        df = spark.read.format(fmt).load(path)
     except Exception as e:  # nothing written yet
         if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
             return None
