@@ -116,3 +116,7 @@ def test_fraud_stream_alerts_once_across_restart_and_replay(spark, small_dir, tm
     os.link(paths[1], os.path.join(dest, "transactions.parquet", "part-999.parquet"))
     out = jobs.fraud_alerts_stream(spark, dest, run=f"a1-{RUN}")
     assert_same(out, sensors.fraud_alerts_batch(spark, small_dir).toPandas())
+
+
+def test_live_unique_visitors_equal_the_batch_result(spark, small_dir):
+    assert_same(jobs.live_unique_visitors(spark, small_dir), shop.unique_visitors(spark, small_dir).toPandas())

@@ -5,11 +5,12 @@ from __future__ import annotations
 
 from datetime import datetime
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tidemark.functions.expressions import epoch_seconds, plus_millis, utc_hour, utc_text
+from tidemark.functions.json_text import top_fields
 from tidemark.operators.ranking import rank_within, top_k, top_per_key
 from tidemark.sources.tables import load
 
@@ -129,15 +130,19 @@ def current_config(spark: SparkSession, data_dir: str) -> DataFrame:
                        ((F.col("component") == "is-under-maintenance") & (config == "yes")).alias("flag_on"))
 
 
-_JSON_FIELDS = T.StructType([T.StructField(n, T.StringType()) for n in ("host", "port", "db")])
+def json_fields_as_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """host, port and db of configuration JSON objects as text, whatever their JSON type.
 
+    A message that is not one complete JSON object has none of them.
+    """
+    names = ("host", "port", "db")
 
-def json_fields_as_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """host, port and db of configuration JSON objects as text, whatever their JSON type."""
-    c = _ops(spark, data_dir).where(F.col("kind") == "config")
-    obj = F.when(F.trim(F.col("message")).startswith("{"), F.col("message"))
-    parsed = F.from_json(obj, _JSON_FIELDS, {"mode": "PERMISSIVE"})
-    return c.select("seq", parsed["host"].alias("host"), parsed["port"].alias("port"), parsed["db"].alias("db"))
+    @F.pandas_udf("host string, port string, db string")
+    def fields(messages: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([top_fields(m, names) for m in messages], columns=names, dtype=object)
+
+    c = _ops(spark, data_dir).where(F.col("kind") == "config").select("seq", fields("message").alias("found"))
+    return c.select("seq", "found.host", "found.port", "found.db")
 
 
 def due_tasks(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
