@@ -12,11 +12,13 @@ text that shares a key with it, which settles large groups of copies. Then only
 texts of one key that are still in different groups are compared.
 
 Where more than ``CROWD`` texts share a key, most are variants of one text that
-differ in wording of their own. Shingles that at most ``RARE`` of these texts have
-are set apart. Two texts either share such a shingle, which gives few pairs, or
-have no more in common than their other shingles. That bound rules out most pairs
-before they are made. The text with the fewest rare shingles is compared with all
-others first, as it is the likeliest source of the variants.
+differ in wording of their own. The text with the fewest shingles that at most
+``RARE`` of these texts have is the likeliest source of the variants, so it is
+compared with all others first. A text that is still apart then has much wording
+that few others share. Each text's shingles are put in order, the rarest first. Two
+similar texts have so much in common that the first shingle they share stands near
+the start of both orders; how near follows from their sizes. So only texts that
+share such a shingle are compared.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.common import saved, shingle_hashes, utf8, word_hashes, words_of
@@ -161,18 +163,46 @@ def near_duplicates(
     )
 
 
-def _rare_shingles(texts: DataFrame, width: int) -> DataFrame:
-    """Rows (shingle, node) for the shingles that at most ``RARE`` of the texts have."""
+def _shingles(texts: DataFrame, width: int) -> DataFrame:
+    """A row for each shingle of each text, with the text's number of shingles and a hash of its set."""
+    names = ["shingle", "node", "size", "set_hash"]
 
     def run(batches):
         for batch in batches:
             for node, text in zip(batch.column(0), batch.column(1), strict=True):
-                found = pa.array(shingle_set(text.as_py(), width).view(np.int64))
-                yield pa.RecordBatch.from_arrays([found, pa.repeat(node, len(found))], ["shingle", "node"])
+                found = shingle_set(text.as_py(), width)
+                set_hash = np.uint64(xxhash.xxh3_64_intdigest(found.tobytes())).view(np.int64)
+                of_text = [pa.repeat(pa.scalar(int(v), pa.int64()), len(found)) for v in (node.as_py(), len(found), set_hash)]
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), *of_text], names)
 
-    shingles = texts.mapInArrow(run, "shingle long, node long")
-    rare = shingles.groupBy("shingle").agg(F.count("*").alias("texts")).where(F.col("texts") <= RARE)
-    return shingles.join(rare, "shingle")
+    return texts.mapInArrow(run, ", ".join(f"{name} long" for name in names))
+
+
+def _sharing_rare_wording(members: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Pairs (a, b) of texts in different groups that may be similar, by their rarest shingles.
+
+    ``members`` has a row (node, component, outside) for each text. One text of a pair
+    is ``outside``, that is, not in the largest group of some key.
+    """
+    shingles = _shingles(texts.join(members.select(F.col("node").alias("doc_id")), "doc_id", "left_semi"), width)
+    spread = shingles.groupBy("shingle").agg(F.count("*").alias("texts"), F.min("size").alias("least"))
+    rarest_first = Window.partitionBy("node", "set_hash").orderBy("texts", "shingle")
+    leading = saved(
+        shingles.join(spread, "shingle")
+        .withColumn("rest", F.col("size") - F.dense_rank().over(rarest_first) + 1)
+        .where("texts > 1")
+        .where(_may_link("size", "rest", "least", percent) & (100 * F.col("rest") >= percent * F.col("size")))
+        .select("shingle", "node", "size", "rest")
+        .join(members, "node")
+    )
+    outside = leading.where("outside").select("shingle", *(F.col(c).alias(f"{c}_a") for c in ("node", "size", "rest", "component")))
+    return (
+        outside.join(leading, "shingle")
+        .where("component <> component_a and (not outside or node_a < node)")
+        .where(_sizes_allow("size", "size_a", percent))
+        .where(_may_link("size", "rest", "size_a", percent) & _may_link("size_a", "rest_a", "size", percent))
+        .select(F.least("node_a", "node").alias("a"), F.greatest("node_a", "node").alias("b"))
+    )
 
 
 def _mixed(entries: DataFrame, groups: DataFrame) -> DataFrame:
@@ -180,16 +210,15 @@ def _mixed(entries: DataFrame, groups: DataFrame) -> DataFrame:
     grouped = entries.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     main = (
         grouped.groupBy("key", "component")
-        .agg(F.count("*").alias("members"), F.min("size").alias("least"))
+        .agg(F.count("*").alias("members"))
         .groupBy("key")
         .agg(
             F.max(F.struct("members", "component")).alias("main"),
             F.sum("members").alias("members"),
-            F.min("least").alias("least"),
             F.count("*").alias("groups"),
         )
         .where("groups > 1")
-        .select("key", F.col("main.component").alias("main"), "members", "least")
+        .select("key", F.col("main.component").alias("main"), "members")
     )
     return saved(grouped.join(main, "key"))
 
@@ -204,9 +233,10 @@ def _links(entries: DataFrame, source: DataFrame, words: int, percent: int) -> D
     mixed = _mixed(entries.drop("first"), components(near))
 
     crowd = mixed.where(F.col("members") > CROWD).select(F.col("node").alias("doc_id")).distinct()
-    rare = saved(_rare_shingles(texts.join(crowd, "doc_id", "left_semi"), words))
+    shingles = _shingles(texts.join(crowd, "doc_id", "left_semi"), words)
+    rare = shingles.groupBy("shingle").agg(F.count("*").alias("texts")).where(F.col("texts") <= RARE)
     repeated = texts.groupBy(F.col("doc_id").alias("node")).count().where("count > 1")
-    known = rare.groupBy("node").agg(F.count("*").alias("rare")).join(repeated, "node", "left_anti")
+    known = shingles.join(rare, "shingle").groupBy("node").agg(F.count("*").alias("rare")).join(repeated, "node", "left_anti")
     common = F.when(F.col("members") > CROWD, F.col("size") - F.coalesce("rare", F.lit(0))).otherwise(F.col("size"))
     entries = saved(mixed.join(known, "node", "left").select("key", "node", "size", "members", common.alias("common")))
 
@@ -227,24 +257,17 @@ def _links(entries: DataFrame, source: DataFrame, words: int, percent: int) -> D
     near = saved(near.unionByName(_confirmed(spokes, texts, words, percent)))
     groups = components(near)
 
-    mixed = _mixed(entries.drop("members"), groups)
-    outside = mixed.where("component <> main").where(_may_link("size", "common", "least", percent))
-    outside = outside.select("key", *(F.col(c).alias(f"{c}_a") for c in ("node", "size", "common", "component")))
+    mixed = _mixed(entries.select("key", "node", "size"), groups)
+    few = mixed.where(F.col("members") <= CROWD)
+    outside = few.where("component <> main").select("key", *(F.col(c).alias(f"{c}_a") for c in ("node", "size", "component")))
     by_key = (
-        outside.join(mixed, "key")
+        outside.join(few, "key")
         .where("component <> component_a and (component = main or node_a < node)")
         .where(_sizes_allow("size", "size_a", percent))
-        .where(_may_link("size", "common", "size_a", percent) & _may_link("size_a", "common_a", "size", percent))
         .select(F.least("node_a", "node").alias("a"), F.greatest("node_a", "node").alias("b"))
     )
-    placed = rare.where("texts > 1").join(groups, "node", "left")
-    placed = placed.select("shingle", "node", F.coalesce("component", "node").alias("component"))
-    by_shingle = (
-        placed.toDF("shingle", "a", "component_a")
-        .join(placed.withColumnRenamed("node", "b"), "shingle")
-        .where("a < b and component <> component_a")
-        .select("a", "b")
-    )
+    many = mixed.where(F.col("members") > CROWD).groupBy("node", "component").agg(F.max(F.expr("component <> main")).alias("outside"))
+    by_shingle = _sharing_rare_wording(many, texts, words, percent)
     pairs = by_key.unionByName(by_shingle).distinct()
     return groups.toDF("b", "a").unionByName(_confirmed(pairs, texts, words, percent))
 
