@@ -72,3 +72,16 @@ def test_rank_within_hot_key_and_null_key(spark):
         assert [got[r.id] for r in members] == list(range(1, len(members) + 1))
     idx = global_index(df, [F.col("id").desc()], "i").collect()
     assert sorted((r["id"], r["i"]) for r in idx) == [(i, 299 - i) for i in range(300)]
+
+
+def test_buckets_stay_small_with_an_outlier_and_many_equal_times(spark):
+    times = [10**15] + [500] * 4000 + list(range(6000))
+    rows = [Row(ts=t, seq=i, v=i * 7919 % 1000) for i, t in enumerate(times)] + [Row(ts=None, seq=-1, v=0)]
+    df = scan.with_buckets(spark.createDataFrame(rows), "ts", rows_per_bucket=500, ties=F.col("seq"))
+    sizes = df.groupBy(scan.BUCKET).count().collect()
+    assert max(r["count"] for r in sizes) <= 1000 and sum(r["count"] for r in sizes) == len(rows)
+    sums = {r.seq: r.s for r in scan.running_upto(df.where("ts is not null"), F.col("v"), "s", ["ts", "seq"]).collect()}
+    total = 0
+    for r in sorted((r for r in rows if r.ts is not None), key=lambda r: (r.ts, r.seq)):
+        total += r.v
+        assert sums[r.seq] == total

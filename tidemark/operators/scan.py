@@ -20,7 +20,9 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from itertools import pairwise
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,18 +35,36 @@ def _order_value(df: DataFrame, order: str) -> Column:
     return F.unix_micros(F.col(order)) if dtype.startswith("timestamp") else F.col(order).cast("long")
 
 
-def with_buckets(df: DataFrame, order: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+def with_buckets(
+    df: DataFrame, order: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET, ties: Column | None = None
+) -> DataFrame:
     """Add ``_bucket``: contiguous ranges of ``order`` holding about ``rows_per_bucket`` rows.
 
-    The range width comes from one small aggregate (min, max, count) over the
-    order column, so bucket ids are deterministic for a given input.
+    The bounds are approximate quantiles, so outlying values don't crowd the others
+    into one bucket.  A value that fills buckets by itself is split by ``ties``, a
+    number that rises with the rest of the order (null for rows that come first).
+    Rows without an ``order`` value have no bucket.
     """
-    v = _order_value(df, order)
-    row = df.agg(F.min(v).alias("lo"), F.max(v).alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    lo, hi, n = (row["lo"] or 0), (row["hi"] or 0), (row["n"] or 0)
-    buckets = max(1, math.ceil(n / max(1, rows_per_bucket)))
-    width = max(1, math.ceil((hi - lo + 1) / buckets))
-    return df.withColumn(BUCKET, F.floor((v - F.lit(lo)) / F.lit(width)).cast("long"))
+    d = df.withColumn("_at", _order_value(df, order).cast("double"))
+    buckets = math.ceil(d.agg(F.count("_at")).first()[0] / max(1, rows_per_bucket))
+    cuts = d.approxQuantile("_at", [i / buckets for i in range(1, buckets)], 0.1 / buckets) if buckets > 1 else [0.0]
+    full = sorted({low for low, high in pairwise(cuts) if low == high})
+    bounds = sorted({*cuts, *(math.nextafter(value, math.inf) for value in full)})
+    ranges = Bucketizer(splits=[-math.inf, *bounds, math.inf], inputCol="_at", outputCol="_range", handleInvalid="keep")
+    d = ranges.transform(d)
+    bucket = F.when(F.col("_at").isNotNull(), F.col("_range").cast("long"))
+    if not full or ties is None:
+        return d.withColumn(BUCKET, bucket).drop("_at", "_range")
+    d = d.withColumn("_tie", ties)
+    spans = (
+        d.where(F.col("_at").isin(full))
+        .groupBy("_at")
+        .agg(F.min("_tie").alias("_lo"), F.max("_tie").alias("_hi"), F.ceil(F.count("*") / rows_per_bucket).alias("_parts"))
+    )
+    most = spans.agg(F.max("_parts")).first()[0]
+    part = F.floor((F.col("_tie") - F.col("_lo")) * F.col("_parts") / (F.col("_hi") - F.col("_lo") + 1))
+    d = d.join(spans, "_at", "left").withColumn(BUCKET, bucket * most + F.coalesce(part, F.lit(0)))
+    return d.drop("_at", "_range", "_tie", "_lo", "_hi", "_parts")
 
 
 def distinct_on(df: DataFrame, unique: Sequence[str], partition: Sequence[str]) -> DataFrame:

@@ -7,7 +7,7 @@ Rows repeating a ``seq`` are replays and count once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.expressions import celsius, plus_millis
@@ -71,7 +71,7 @@ def expiring_jump_alerts(
     return finish(d.where(F.col("diff") > threshold)).select("seq", "sensor_id", "temperature", "diff")
 
 
-def _merge_controls(readings: DataFrame, controls: DataFrame, keyed: bool) -> DataFrame:
+def _merge_controls(readings: DataFrame, controls: DataFrame) -> DataFrame:
     """Readings and control rows in one frame ordered by (ts, control first, seq)."""
     r = dedupe_seq(readings).select(
         "seq", "sensor_id", "ts", "temperature", F.lit(1).alias("_kord"),
@@ -85,6 +85,11 @@ def _merge_controls(readings: DataFrame, controls: DataFrame, keyed: bool) -> Da
     return r.unionByName(c)
 
 
+def _arrival_of_readings() -> Column:
+    """The order of merged rows of the same ``ts``: control rows (null) come first."""
+    return F.when(F.col("_kord") == 1, F.col("seq"))
+
+
 def fire_alerts(readings: DataFrame, controls: DataFrame, limit: float = 100.0) -> DataFrame:
     """``Risk of fire!`` for readings above ``limit`` while the latest smoke level is High.
 
@@ -92,8 +97,8 @@ def fire_alerts(readings: DataFrame, controls: DataFrame, limit: float = 100.0)
     each reading in (ts, control first, seq) order; it starts Low.
     """
     smoke = controls.where(F.col("kind") == "smoke").dropDuplicates(["seq"])
-    m = _merge_controls(readings, smoke, keyed=False)
-    m = with_buckets(m, "ts")
+    m = _merge_controls(readings, smoke)
+    m = with_buckets(m, "ts", ties=_arrival_of_readings())
     m = last_before(m, F.when(F.col("_kord") == 0, F.coalesce(F.col("level"), F.lit("Low"))), "cur_level",
                     ["ts", "_kord", "seq"])
     out = m.where((F.col("_kord") == 1) & (F.col("temperature") > limit) & (F.col("cur_level") == "High"))
@@ -107,8 +112,8 @@ def gated_forwarding(readings: DataFrame, controls: DataFrame) -> DataFrame:
     ``max(deadline, ts + d)``; a reading passes when ``ts < deadline``.
     """
     switches = controls.where((F.col("kind") == "switch") & F.col("sensor_id").isNotNull()).dropDuplicates(["seq"])
-    m = _merge_controls(readings, switches, keyed=True)
-    m = with_buckets(m, "ts").repartition("sensor_id", BUCKET)
+    m = _merge_controls(readings, switches)
+    m = with_buckets(m, "ts", ties=_arrival_of_readings()).repartition("sensor_id", BUCKET)
     deadline = F.when(F.col("_kord") == 0, plus_millis("ts", F.coalesce(F.col("duration_ms"), F.lit(0))))
     m = running_max_before(m, ["sensor_id"], ["ts", "_kord", "seq"], deadline, "deadline")
     out = m.where((F.col("_kord") == 1) & F.col("deadline").isNotNull() & (F.col("ts") < F.col("deadline")))
@@ -125,8 +130,8 @@ def dynamic_threshold_alerts(readings: DataFrame, controls: DataFrame) -> DataFr
         (F.col("kind") == "threshold") & F.col("sensor_id").isNotNull() & F.col("threshold").isNotNull()
     ).dropDuplicates(["seq"])
     r = readings.where(F.col("temperature").isNotNull())
-    m = _merge_controls(r, th, keyed=True)
-    m = with_buckets(m, "ts").repartition("sensor_id", BUCKET)
+    m = _merge_controls(r, th)
+    m = with_buckets(m, "ts", ties=_arrival_of_readings()).repartition("sensor_id", BUCKET)
     order = ["ts", "_kord", "seq"]
     m = previous_value(m, ["sensor_id"], order, F.when(F.col("_kord") == 0, F.col("threshold")), "rule")
     m = previous_value(m, ["sensor_id"], order, F.when(F.col("_kord") == 1, F.col("temperature")), "prev")
