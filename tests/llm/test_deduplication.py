@@ -116,6 +116,20 @@ def test_components_of_a_long_chain(spark):
     assert found == {**{i: 10 for i in range(11, 61)}, 3: 2}
 
 
+def _edits(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row = row, [i]
+        for j, y in enumerate(b, 1):
+            row.append(min(last[j] + 1, row[-1] + 1, last[j - 1] + (x != y)))
+    return row[-1]
+
+
+def _near(a, b):
+    most = max(1, min(len(a), len(b)) // 5)
+    return abs(len(a) - len(b)) <= most and line_dedup.edits(a, b) <= most
+
+
 def test_repeated_lines_equal_a_scan_of_all_earlier_lines(spark):
     lines = ["a b c d e f g h i", "a b c d e f g h x", "b c d e f g h i", "a b c d e f g h i j", "y b c d e f g h x", "short one", "short two"]
     texts = ["\n".join(lines[i:] + lines[:i]) for i in range(4)] + made_up_texts(60) + ["short one\n\nshort one", None, ""]
@@ -124,9 +138,7 @@ def test_repeated_lines_equal_a_scan_of_all_earlier_lines(spark):
         expected[i] = []
         for at, line in enumerate((text or "").split("\n")):
             if words := line.split():
-                near = any(
-                    words == e or min(len(words), len(e)) >= 8 and line_dedup.within_one_edit(words, e) for e in earlier
-                )
+                near = any(words == e or min(len(words), len(e)) >= 8 and _near(words, e) for e in earlier)
                 expected[i] += [at] * near
                 earlier.append(words)
     found = {r.doc_id: r for r in line_dedup.repeated_lines(table(spark, texts)).collect()}
@@ -145,7 +157,28 @@ def test_repeated_lines_of_odd_and_empty_tables(spark):
     assert line_dedup.repeated_lines(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
-def test_one_edit_of_a_word():
-    near = line_dedup.within_one_edit
+def test_lines_with_edits_up_to_a_fifth_equal_a_scan_of_all_earlier_lines(spark):
+    random = Random(8)
+    lines = []
+    for size in (8, 10, 14, 25, 60):
+        base = [f"w{random.randrange(300)}" for _ in range(size)]
+        for _ in range(25):
+            words = list(base)
+            for _ in range(random.randrange(size // 4 + 2)):
+                at = random.randrange(len(words))
+                words[at : at + random.randrange(2)] = [f"x{random.randrange(9)}"] * random.randrange(2)
+            lines.append(words)
+    random.shuffle(lines)
+    expected = {i: [0] * any(a == b or min(len(a), len(b)) >= 8 and _near(a, b) for b in lines[:i]) for i, a in enumerate(lines)}
+    found = line_dedup.repeated_lines(table(spark, [" ".join(words) for words in lines])).collect()
+    assert {r.doc_id: r.removed for r in found} == expected
+
+
+def test_edits_of_words():
+    near = lambda a, b: line_dedup.edits(a, b) <= 1
     assert near([1, 2, 3], [1, 9, 3]) and near([1, 2, 3], [1, 3]) and near([1, 2], [1, 2, 3]) and near([1], [1])
     assert not near([1, 2, 3], [1, 3, 2]) and not near([1, 2, 3, 4], [1, 2]) and not near([1, 2, 3], [2, 3, 1])
+    random = Random(6)
+    for _ in range(500):
+        a, b = (random.choices(range(4), k=random.randrange(90)) for _ in range(2))
+        assert line_dedup.edits(a, b) == _edits(a, b)

@@ -98,7 +98,7 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines of each document that repeat an earlier line of the corpus, up to one word."""
+    """The lines of each document that repeat an earlier line of the corpus, up to a fifth of its words."""
     return line_dedup.repeated_lines(documents(spark, data_dir))
 
 
