@@ -19,6 +19,8 @@ HEX = r"[0-9a-f]{16,}"
 KINDS = ("assign", "access", "hex", "random")
 #: Strings that the models judge, and the characters they may hold: "+" to "z".
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
+#: Parts of such strings, for a random one among ordinary ones.
+PART = r"[A-Za-z0-9]{20,}"
 _LOW, _WIDE = ord("+"), ord("z") - ord("+") + 1
 _SPANS = "array<struct<start:int,kind:int,end:int,found:string>>"
 
@@ -45,8 +47,21 @@ def _spans(text: Column, pattern: str, kind: int) -> Column:
 
 
 def _judged(word: Column) -> Column:
-    """Whether the models decide on a string: it is long and has letters and digits."""
-    return (F.length(word) >= 20) & word.rlike("[0-9]") & word.rlike("[A-Za-z]")
+    """Whether the models decide on a string: it is long and has letters."""
+    return (F.length(word) >= 20) & word.rlike("[A-Za-z]")
+
+
+def _blanked(text: Column, spans: str) -> Column:
+    """The text with spaces in place of the spans, as long as before."""
+
+    def step(state: Column, span: Column) -> Column:
+        kept = F.substring(text, state["at"] + 1, F.greatest(F.lit(0), span["start"] - state["at"]))
+        blank = F.repeat(F.lit(" "), F.greatest(F.lit(0), span["end"] - F.greatest(span["start"], state["at"])))
+        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.concat(state["out"], kept, blank).alias("out"))
+
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+    rest = lambda state: F.concat(state["out"], F.substring(text, state["at"] + 1, F.length(text)))
+    return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, rest)).otherwise(text)
 
 
 def fit_model(docs: DataFrame, text: str = "text", sample: int = 2000) -> Column:
@@ -97,9 +112,9 @@ def with_spans(docs: DataFrame, model: Column, text: str = "text", least: float
     """Rows (doc, text, base, spans): the input row, its text, the spans of known forms, and all spans.
 
     A span has start and end in code points (end exclusive), kind (its place in KINDS)
-    and the text found. Strings of 20 characters or more with letters and digits count
-    as random when their mean ratio exceeds ``least`` and no known form overlaps them.
-    A null text is an empty one.
+    and the text found. What known forms leave of the text is searched for strings of 20
+    characters or more with letters. They count as random when their mean ratio exceeds
+    ``least``; if not, so may their parts between separators. A null text is an empty one.
     """
     rows = docs.select(F.struct("*").alias("doc"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     value = lambda span: F.length(F.regexp_extract(span["found"], ASSIGN, 2))
@@ -109,14 +124,19 @@ def with_spans(docs: DataFrame, model: Column, text: str = "text", least: float
         F.filter(_spans(F.col("text"), ASSIGN, 0), lambda span: value(span) >= 12).alias("assign"),
         _spans(F.col("text"), ACCESS, 1).alias("access"),
         _spans(F.col("text"), HEX, 2).alias("hex"),
-        _spans(F.col("text"), CANDIDATE, 3).alias("strings"),
     )
-    rows = rows.select("doc", "text", F.array_sort(F.concat("assign", "access", "hex")).alias("base"), "strings")
-    apart = lambda span: ~F.exists("base", lambda b: (b["start"] < span["end"]) & (span["start"] < b["end"]))
-    random = F.filter(
-        "strings",
-        lambda span: _judged(span["found"]) & apart(span) & (_ratio(span["found"], model) > least),
+    rows = rows.select("doc", "text", F.array_sort(F.concat("assign", "access", "hex")).alias("base"))
+    rows = rows.select("doc", "text", "base", _blanked(F.col("text"), "base").alias("left"))
+    is_random = lambda span: _judged(span["found"]) & (_ratio(span["found"], model) > least)
+    rows = rows.select(
+        "doc",
+        "text",
+        "base",
+        F.filter(_spans(F.col("left"), CANDIDATE, 3), is_random).alias("random"),
+        _spans(F.col("left"), PART, 3).alias("parts"),
     )
+    apart = lambda span: ~F.exists("random", lambda r: (r["start"] < span["end"]) & (span["start"] < r["end"]))
+    random = F.concat("random", F.filter("parts", lambda span: apart(span) & is_random(span)))
     return rows.select("doc", "text", "base", F.array_sort(F.concat("base", random)).alias("spans"))
 
 
