@@ -16,10 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.tokens import ChunkEncoder
-
-#: How texts are cut into pre-tokens before merging.
-SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+from tidemark.llm.tokens import SPLIT, ChunkEncoder
 
 
 class PerfectHash:

@@ -10,9 +10,7 @@ equal. If one exceeds the sequence length, the batch gets one window more.
 from __future__ import annotations
 
 import os
-from functools import lru_cache
 from heapq import heapify, heappop, heappush
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.tokens import ChunkEncoder
+from tidemark.llm.tokens import byte_level_tokenizer
 
 _SCHEMA = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
@@ -80,39 +78,6 @@ def cuts(tokens: int, capacity: int, least: int = 16) -> list[tuple[int, int]]:
     return pieces
 
 
-class _Tokenizer:
-    """A byte-level tokenizer that encodes many chunks (see ``tokens.chunks``) in one call."""
-
-    def __init__(self, model: str):
-        from tokenizers import Tokenizer
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks already share out the cores
-        self.tokenizer = Tokenizer.from_str(model)
-        self.starts = np.zeros(self.tokenizer.get_vocab_size(), bool)  # tokens that begin with a space
-        for token, i in self.tokenizer.get_vocab().items():
-            self.starts[i] = token.startswith("\u0120")
-
-    def ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
-
-    def encode_many(self, new: list[str]) -> list[np.ndarray]:
-        """Chunks of a space and a word are encoded as one text, and cut where tokens begin with a space."""
-        found = {}
-        plain = [c for c in new if c[:1] == " " and " " not in c[1:] and c[1:] and not c[-1].isspace()]
-        for i in range(0, len(plain), 500):
-            group = plain[i : i + 500]
-            ids = self.ids("".join(group))
-            cuts = np.flatnonzero(self.starts[ids])
-            if len(cuts) == len(group):
-                found.update(zip(group, np.split(ids, cuts[1:]), strict=True))
-        return [found[c] if c in found else self.ids(c) for c in new]
-
-
-@lru_cache(maxsize=1)
-def _tokenizer(model: str) -> _Tokenizer:
-    return _Tokenizer(model)
-
-
 def pack_documents(
     docs: DataFrame,
     tokenizer_file: str | None = None,
@@ -137,7 +102,7 @@ def pack_documents(
         model = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batches):
-        encoder = ChunkEncoder(_tokenizer(model.value).encode_many)
+        tokenizer = byte_level_tokenizer(model.value)
         sequence = TaskContext.get().partitionId() << 40
         waiting = []
 
@@ -155,9 +120,8 @@ def pack_documents(
 
         for part in batches:
             full = []
-            rows = zip(part.column(0).to_pylist(), (text.as_py() for text in part.column(1)), strict=True)
-            for key, ids in chain.from_iterable(encoder.encode_groups(rows)):
-                ids = np.append(ids, np.uint32(end_id)).astype("<u4")
+            for key, text in zip(part.column(0).to_pylist(), part.column(1), strict=True):
+                ids = np.array([*tokenizer.ids(text.as_py()), end_id], "<u4")
                 for start, length in cuts(len(ids), capacity):
                     piece = ids[start : start + length]
                     if length == capacity:

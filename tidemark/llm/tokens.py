@@ -1,4 +1,4 @@
-"""Token ids of many texts from a byte-level tokenizer, with repeated words encoded once.
+"""Token ids of texts from public tokenizer files.
 
 A space between two visible characters always starts a new token, so what lies
 between such spaces can be encoded on its own and remembered.
@@ -6,13 +6,18 @@ between such spaces can be encoded on its own and remembered.
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Callable, Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 
 from tidemark.llm.common import by_size
 
+#: How byte-level tokenizers cut texts into pre-tokens before merging.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
 _WIDE_GAP = re.compile(r"\s\s")
 _MARKS = frozenset(".,;:!?")
 _BREAK = re.compile(r"(?<=\S)(?= \S)")
@@ -78,3 +83,46 @@ class ChunkEncoder:
         for group in by_size(rows, lambda row: len(row[1]), limit):
             keys, texts = zip(*group, strict=True)
             yield list(zip(keys, self.encode(texts), strict=True))
+
+
+def visible_bytes() -> dict[str, int]:
+    """The character that stands for each byte in the vocabulary of a byte-level tokenizer.
+
+    Printable Latin-1 bytes stand for themselves, the others for characters from U+0100 on.
+    """
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in printable]
+    return {chr(b): b for b in printable} | {chr(256 + n): b for n, b in enumerate(others)}
+
+
+class ByteLevelTokenizer:
+    """The byte-level BPE of a tokenizers JSON file whose ids follow the order of its merges."""
+
+    def __init__(self, model: str):
+        import tiktoken
+
+        self.model, content = model, json.loads(model)
+        special = {token["content"]: token["id"] for token in content["added_tokens"]}
+        byte = visible_bytes()
+        self.bytes_of = {
+            i: bytes(byte[c] for c in token) for token, i in content["model"]["vocab"].items() if token not in special
+        }
+        ranks = {token: i for i, token in self.bytes_of.items()}
+        self.encoding = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+
+    def ids(self, text: str, special: bool = True) -> list[int]:
+        """The ids of ``text``. Strings of special tokens give these, or plain text if ``special`` is false."""
+        try:
+            return self.encoding.encode(text, allowed_special="all") if special else self.encoding.encode_ordinary(text)
+        except ValueError:  # a run of over a million white spaces
+            from tokenizers import Tokenizer
+
+            exact = Tokenizer.from_str(self.model)
+            exact.encode_special_tokens = not special
+            return exact.encode(text, add_special_tokens=False).ids
+
+
+@lru_cache(maxsize=2)
+def byte_level_tokenizer(model: str) -> ByteLevelTokenizer:
+    """The tokenizer of a JSON file's content, kept by the Python worker from task to task."""
+    return ByteLevelTokenizer(model)
