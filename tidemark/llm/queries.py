@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm import (
     byte_bpe,
+    chat_format,
     exact_dedup,
     fingerprints,
     language_model,
@@ -119,3 +120,21 @@ def licenses_found(spark: SparkSession, data_dir: str) -> DataFrame:
         labels("phrases", "licenses").alias("labels"),
         F.when(F.size("licenses") > 0, 1.0).when(F.size("phrases") > 0, 0.5).otherwise(0.0).alias("score"),
     )
+
+
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """What can be read back from each formatted conversation: its turns, and the text that a model learns to write."""
+    digest = F.array_join(F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))), "")
+    return (
+        chat_format.format_conversations(turns)
+        .select("conv_id", chat_format.formatted().alias("text"), chat_format.learned_text().alias("learned"))
+        .select("conv_id", "text", "learned", chat_format.read_turns(F.col("text")).alias("turns"))
+        .select(
+            "conv_id",
+            F.size("turns").cast("long").alias("n_turns"),
+            F.sha2(digest, 256).alias("turns_sha256"),
+            F.length("learned").cast("long").alias("loss_chars"),
+            F.sha2("learned", 256).alias("loss_sha256"),
+            F.length("text").cast("long").alias("formatted_chars"),
+        )
+    )
