@@ -11,6 +11,7 @@ from tidemark.llm import (
     byte_bpe,
     chat_format,
     exact_dedup,
+    filter_audit,
     fingerprints,
     language_model,
     license_scan,
@@ -138,3 +139,8 @@ def formatted_conversations(turns: DataFrame) -> DataFrame:
             F.length("text").cast("long").alias("formatted_chars"),
         )
     )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five filters remove from each language, in every order in which they can run."""
+    return filter_audit.audit_filters(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet"))
