@@ -10,7 +10,7 @@ import numpy as np
 sys.path.insert(0, os.path.dirname(__file__))
 from corpus_rows import ODD_IDS, ODD_TEXTS, made_up_texts
 
-from tidemark.llm import filter_audit
+from tidemark.llm import common, filter_audit
 
 DOCS = "doc_id long, text string, lang string, part string, good string, digest string"
 LABELS = "doc_id long, quality int, toxic int"
@@ -76,7 +76,7 @@ def test_the_matrix_numbers_equal_words_alike_in_all_shards(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc long, text string").repartition(3)
     matrix, cells = filter_audit.term_matrix(docs, shard_size=1), {}
     for row in matrix.collect():
-        terms, counts = (filter_audit.unpacked(bytes(data), row.row_ends[-1]) for data in (row.terms, row.counts))
+        terms, counts = (common.unpacked(bytes(data), row.row_ends[-1]) for data in (row.terms, row.counts))
         for doc, begin, end in zip(row.docs, [0, *row.row_ends], row.row_ends):
             cells[doc] = dict(zip(terms[begin:end].tolist(), counts[begin:end].tolist(), strict=True))
     a, c = (set(cells[2]) & set(cells[i]) for i in (0, 4))
@@ -89,7 +89,7 @@ def test_the_matrix_numbers_equal_words_alike_in_all_shards(spark):
 
 def test_numbers_survive_packing():
     numbers = np.array([5, 0, 2**40, 7, 7])
-    assert filter_audit.unpacked(filter_audit.packed(numbers), 5).tolist() == numbers.tolist()
+    assert common.unpacked(common.packed(numbers), 5).tolist() == numbers.tolist()
 
 
 def test_no_documents_give_no_rows(spark):

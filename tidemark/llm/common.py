@@ -7,7 +7,9 @@ import tempfile
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,3 +76,38 @@ def shingle_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
         mixed = mixed * np.uint64(0x9E3779B97F4A7C15) + hashes[i : i + runs]
     mixed ^= mixed >> np.uint64(32)
     return mixed * np.uint64(0xD6E8FEB86659FD93)
+
+
+def packed(numbers: np.ndarray) -> bytes:
+    """Numbers as compressed differences of 64 bits."""
+    return pa.compress(np.diff(numbers, prepend=0).astype("<i8").tobytes(), "zstd", asbytes=True)
+
+
+def unpacked(data: bytes, size: int) -> np.ndarray:
+    """The ``size`` numbers that ``packed`` was given."""
+    return np.cumsum(np.frombuffer(pa.decompress(data, 8 * size, "zstd"), "<i8"))
+
+
+def shards(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[tuple[int, list[pa.Array]]]:
+    """The columns of a task's rows, about ``size`` bytes at a time.
+
+    Each shard has a number that leaves 28 bits free, so that number + i is unique for the things in a shard.
+    """
+    number, waiting, total = TaskContext.get().partitionId() << 42, [], 0
+
+    def joined():
+        return [pa.concat_arrays(columns) for columns in zip(*(batch.columns for batch in waiting), strict=True)]
+
+    for batch in batches:
+        waiting.append(batch)
+        total += batch.nbytes
+        if total >= size:
+            yield number, joined()
+            number, waiting, total = number + (1 << 28), [], 0
+    if sum(batch.num_rows for batch in waiting):
+        yield number, joined()
+
+
+def one_list(values: pa.Array) -> pa.Array:
+    """An array of one row that holds all ``values``."""
+    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)

@@ -2,7 +2,7 @@
 
 Word counts come from a sparse document-term matrix. Tasks count the words of some
 thousand documents at a time into a shard of compressed rows. Only the distinct words
-of the shards are shuffled, to get their numbers in one dictionary of the corpus.
+of the shards are shuffled, to get the numbers that they have in all of the corpus.
 """
 
 from __future__ import annotations
@@ -13,21 +13,10 @@ from math import factorial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import saved
-
-
-def packed(numbers: np.ndarray) -> bytes:
-    """Numbers as compressed differences of 64 bits."""
-    return pa.compress(np.diff(numbers, prepend=0).astype("<i8").tobytes(), "zstd", asbytes=True)
-
-
-def unpacked(data: bytes, size: int) -> np.ndarray:
-    """The ``size`` numbers that ``packed`` was given."""
-    return np.cumsum(np.frombuffer(pa.decompress(data, 8 * size, "zstd"), "<i8"))
+from tidemark.llm.common import one_list, packed, saved, shards, unpacked
 
 
 def _shard(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
@@ -43,69 +32,59 @@ def _shard(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Arra
     return np.searchsorted(cells, np.arange(1, len(texts) + 1) * width), cells % width, counts, coded.dictionary
 
 
-def term_matrix(docs: DataFrame, text: str = "text", doc: str = "doc", shard_size: int = 32 << 20) -> DataFrame:
+def term_matrix(docs: DataFrame, text: str = "text", doc: str = "doc", shard_size: int = 16 << 20) -> DataFrame:
     """The words of all documents as shards of a sparse matrix in compressed rows, one shard per row.
 
     ``docs`` lists the values of the column ``doc`` in the order of the matrix rows and
-    ``row_ends`` says where their cells end. ``terms`` (the number of each cell's word
-    in the dictionary of the corpus) and ``counts`` hold the cells, see ``unpacked``.
+    ``row_ends`` says where their cells end. ``terms`` (the number of each cell's word,
+    alike in all shards) and ``counts`` hold the cells, see ``unpacked``.
     Words stand between ASCII white space, and case counts. A null or empty text is an
     empty row, and repeated documents have a row each. A shard takes texts of about
     ``shard_size`` bytes.
     """
 
     def count(batches):
-        number, waiting, size = TaskContext.get().partitionId() << 32, [], 0
-
-        def shard():
-            docs, texts = (pa.concat_arrays([batch.column(i) for batch in waiting]) for i in (0, 1))
+        for number, (docs, texts) in shards(batches, shard_size):
             ends, columns, counts, words = _shard(texts)
-            return pa.RecordBatch.from_arrays(
+            yield pa.RecordBatch.from_arrays(
                 [
                     pa.array([number]),
-                    pa.ListArray.from_arrays(pa.array([0, len(docs)], pa.int32()), docs),
+                    one_list(docs),
                     pa.array([ends]),
                     pa.array([packed(columns)]),
                     pa.array([packed(counts)]),
-                    pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words),
+                    one_list(words),
                 ],
                 ["shard", "docs", "row_ends", "columns", "counts", "words"],
             )
 
-        for batch in batches:
-            waiting.append(batch)
-            size += batch.column(1).nbytes
-            if size >= shard_size:
-                yield shard()
-                number, waiting, size = number + 1, [], 0
-        if sum(batch.num_rows for batch in waiting):
-            yield shard()
-
     def number_cells(batches):
         for batch in batches:
-            for i in range(batch.num_rows):
-                docs, ends, columns, counts, numbers = (column[i] for column in batch.columns)
-                cells = int(ends[-1].as_py())
-                term_of = np.zeros(0, np.int64)
+            for docs, ends, columns, counts, numbers in zip(*batch.columns, strict=True):
+                cells, term_of = ends[-1].as_py(), np.zeros(0, np.int64)
                 if numbers.is_valid:  # else all texts of the shard are empty
                     column, term = (numbers.values.field(name).to_numpy() for name in ("column", "term"))
                     term_of = np.empty(len(column), np.int64)
                     term_of[column] = term
-                terms = pa.array([packed(term_of[unpacked(columns.as_py(), cells)])])
+                terms = packed(term_of[unpacked(columns.as_py(), cells)])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([value], value.type) for value in (docs, ends)] + [terms, pa.array([counts.as_py()])],
+                    [one_list(docs.values), one_list(ends.values), pa.array([terms]), pa.array([counts.as_py()])],
                     ["docs", "row_ends", "terms", "counts"],
                 )
 
     rows = f"docs array<{docs.schema[doc].dataType.simpleString()}>, row_ends array<long>"
     schema = f"shard long, {rows}, columns binary, counts binary, words array<string>"
     source = docs.select(F.col(doc).alias("doc"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    shards = saved(source.mapInArrow(count, schema))
-    words = shards.select("shard", F.posexplode("words").alias("column", "word"))
-    dictionary = saved(words.select("word").distinct().withColumn("term", F.monotonically_increasing_id()))
-    numbers = words.join(dictionary, "word").groupBy("shard").agg(F.collect_list(F.struct("column", "term")).alias("numbers"))
-    return shards.drop("words").join(numbers, "shard", "left").drop("shard").mapInArrow(
-        number_cells, f"{rows}, terms binary, counts binary"
+    counted = saved(source.mapInArrow(count, schema))
+    words = counted.select("shard", F.posexplode("words").alias("column", "word"))
+    # A word's number is the place where the first shard has it. A common word has one row per shard here.
+    first = F.min(F.col("shard") + F.col("column")).over(Window.partitionBy("word"))
+    numbers = words.select("shard", F.struct("column", first.alias("term")).alias("number"))
+    numbers = numbers.groupBy("shard").agg(F.collect_list("number").alias("numbers"))
+    return (
+        counted.join(numbers, "shard", "left")
+        .select("docs", "row_ends", "columns", "counts", "numbers")
+        .mapInArrow(number_cells, f"{rows}, terms binary, counts binary")
     )
 
 
@@ -116,7 +95,7 @@ def word_counts(matrix: DataFrame) -> DataFrame:
         for batch in batches:
             for docs, ends, counts in zip(*batch.columns, strict=True):
                 ends = ends.values.to_numpy()
-                total = np.concatenate([[0], np.cumsum(unpacked(counts.as_py(), int(ends[-1])))])
+                total = np.concatenate([[0], np.cumsum(unpacked(counts.as_py(), ends[-1]))])
                 yield pa.RecordBatch.from_arrays(
                     [docs.values, pa.array(np.diff(total[ends], prepend=0)), pa.array(np.diff(ends, prepend=0))],
                     ["doc", "n_words", "n_distinct"],
