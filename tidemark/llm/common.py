@@ -98,13 +98,13 @@ def shards(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[tuple[int,
     def joined():
         return [pa.concat_arrays(columns) for columns in zip(*(batch.columns for batch in waiting), strict=True)]
 
-    for batch in batches:
-        waiting.append(batch)
-        total += batch.nbytes
+    for rows in (batch.slice(start, 500) for batch in batches for start in range(0, batch.num_rows, 500)):
+        waiting.append(rows)
+        total += rows.nbytes
         if total >= size:
             yield number, joined()
             number, waiting, total = number + (1 << 28), [], 0
-    if sum(batch.num_rows for batch in waiting):
+    if waiting:
         yield number, joined()
 
 

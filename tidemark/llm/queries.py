@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import (
+    alignment,
     byte_bpe,
     chat_format,
     exact_dedup,
@@ -144,3 +145,8 @@ def formatted_conversations(turns: DataFrame) -> DataFrame:
 def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What five filters remove from each language, in every order in which they can run."""
     return filter_audit.audit_filters(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers meet in each document."""
+    return alignment.align_tokenizers(documents(spark, data_dir))
