@@ -77,7 +77,7 @@ class Aligner:
     Up to about ``remembered`` pieces of text are kept between calls.
     """
 
-    def __init__(self, model_a: str, model_b: bytes, remembered: int = 300_000):
+    def __init__(self, model_a: str, model_b: bytes, remembered: int = 150_000):
         from sentencepiece import SentencePieceProcessor
 
         self.a, self.b = byte_level_tokenizer(model_a), SentencePieceProcessor(model_proto=model_b)
@@ -157,8 +157,8 @@ class Aligner:
         if len(self.codes) > self.remembered:
             self._forget()
         parts = [np.fromiter(map(self.codes.__getitem__, chunks(text)), np.int64) for text in texts]
-        if len(self.codes) > len(self.groups):
-            self._learn(list(islice(self.codes, len(self.groups), None)))
+        while len(self.codes) > len(self.groups):
+            self._learn(list(islice(self.codes, len(self.groups), len(self.groups) + 20_000)))
         found = []
         for part in parts:
             groups = [self.groups[code] for code in part.tolist()]
@@ -185,7 +185,7 @@ def align_tokenizers(
     sentencepiece_file: str | None = None,
     doc_id: str = "doc_id",
     text: str = "text",
-    shard_size: int = 16 << 20,
+    shard_size: int = 4 << 20,
 ) -> DataFrame:
     """How the tokens of two tokenizers meet in each document, preceded by a space.
 
