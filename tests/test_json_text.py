@@ -16,6 +16,8 @@ CASES = [
     ("[1]", [None] * 3),
     ("yes", [None] * 3),
     ("", [None] * 3),
+    (r'{"host":"\ud800","port":"\ud83d\ude00","db":{"\udc00":1}}', ["\ufffd", "\U0001f600", '{"\ufffd":1}']),
+    ('{"host":' + '{"a":' * 50_000 + "1" + "}" * 50_001, [None] * 3),
     (None, [None] * 3),
 ]
 

@@ -18,10 +18,12 @@ COUNTRIES = (
     "USA UZB VAT VCT VEN VGB VIR VNM VUT WLF WSM YEM ZAF ZMB ZWE"
 ).split()
 
-# Two-letter codes of the US states and the District of Columbia, alphabetical.
+# Two-letter codes of the US states and the District of Columbia, then of US territories,
+# freely associated states and military post, each alphabetical.
 US_STATES = (
     "AK AL AR AZ CA CO CT DC DE FL GA HI IA ID IL IN KS KY LA MA MD ME MI MN MO MS MT "
-    "NC ND NE NH NJ NM NV NY OH OK OR PA RI SC SD TN TX UT VA VT WA WI WV WY"
+    "NC ND NE NH NJ NM NV NY OH OK OR PA RI SC SD TN TX UT VA VT WA WI WV WY "
+    "AA AE AP AS FM GU MH MP PR PW VI"
 ).split()
 
 # Two-letter codes of the Canadian provinces and territories, alphabetical.

@@ -6,6 +6,7 @@ Spark's JSON functions turn 1.50 into 1.5 and accept text after the object.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Sequence
 
 
@@ -28,12 +29,15 @@ def _text(value: object) -> str:
 
 
 def top_fields(text: str | None, names: Sequence[str]) -> list[str | None]:
-    """The named top-level fields of a JSON object as text; all None for any other text."""
+    """The named top-level fields of a JSON object as text; all None for any other text.
+
+    Half of a surrogate pair is no character and becomes U+FFFD.  Objects nested too
+    deeply to be read count as other text.
+    """
     try:
         found = json.loads(text or "", parse_float=_Number, parse_int=_Number, parse_constant=_no_constant)
+        values = [found.get(name) for name in names] if isinstance(found, dict) else [None] * len(names)
+        values = [v if v is None else str(v) if isinstance(v, str) else _text(v) for v in values]
     except (ValueError, RecursionError):
-        found = None
-    if not isinstance(found, dict):
         return [None] * len(names)
-    values = (found.get(name) for name in names)
-    return [v if v is None else str(v) if isinstance(v, str) else _text(v) for v in values]
+    return [v if v is None else re.sub("[\ud800-\udfff]", "\ufffd", v) for v in values]

@@ -6,10 +6,14 @@ key holding a large share of the rows is split over many tasks.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import groupby, islice
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tidemark.operators.scan import (
     BUCKET,
@@ -56,3 +60,26 @@ def running_max_before(
 
 def finish(df: DataFrame) -> DataFrame:
     return df.drop(BUCKET)
+
+
+def fold_sorted(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], fold: Callable[[tuple, Iterator[tuple]], Iterator[tuple]],
+    schema: str,
+) -> DataFrame:
+    """Run ``fold(key, rows)`` over the rows of each key in order, as they stream through a task.
+
+    Rows come as tuples in the order of ``df.columns``, and ``fold`` yields tuples of
+    ``schema``.  Only what ``fold`` itself keeps is held in memory.  Keys are split over
+    tasks, so a key that may hold a large share of the rows needs a bucket among ``keys``.
+    """
+    places = [df.columns.index(k) for k in keys]
+    arrow = to_arrow_schema(T.StructType.fromDDL(schema))
+
+    def run(batches):
+        rows = (row for b in batches for row in zip(*(c.to_pylist() for c in b.columns)))
+        results = (out for key, group in groupby(rows, lambda r: tuple(r[i] for i in places)) for out in fold(key, group))
+        while part := list(islice(results, 10_000)):
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*part), arrow)], schema=arrow)
+
+    dealt = df.repartition(*[F.col(k) for k in keys])
+    return dealt.sortWithinPartitions(*keys, *order).mapInArrow(run, schema)

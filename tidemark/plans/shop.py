@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.expressions import floor_to, utc_hour
+from tidemark.operators.pairs import shared_pairs
 from tidemark.operators.ranking import rank_within, top_k, top_per_key
 from tidemark.sources.tables import load
 
@@ -60,6 +61,22 @@ def recently_viewed(spark: SparkSession, data_dir: str, k: int = 25) -> DataFram
     return top.select("token", "item", "last_viewed", F.col("rank").cast("int"))
 
 
+def viewed_together(web: DataFrame, n: int = 10, block: int = 10_000) -> DataFrame:
+    """For each item the ``n`` others seen in most of its sessions, the first in byte order on equal counts."""
+    views = web.where((F.col("kind") == "view") & F.col("item").isNotNull()).select("token", "item").distinct()
+    pairs = shared_pairs(views.withColumnRenamed("item", "a"), views.withColumnRenamed("item", "b"), "token", block)
+    counts = pairs.where("a < b").groupBy("a", "b").agg(F.count("*").alias("sessions"))
+    sides = F.array(F.struct(F.col("a").alias("item"), F.col("b").alias("other_item")),
+                    F.struct(F.col("b").alias("item"), F.col("a").alias("other_item")))
+    both = counts.select(F.explode(sides).alias("side"), "sessions").select("side.*", "sessions")
+    top = top_per_key(both, ["item"], [F.col("sessions").desc(), F.col("other_item").asc()], n, out="position")
+    return top.withColumn("position", F.col("position").cast("int"))
+
+
+def also_viewed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return viewed_together(_web(spark, data_dir))
+
+
 def kept_sessions(web: DataFrame, limit: int = 1000) -> DataFrame:
     s = sessions(web)
     return top_k(s, [F.col("last_seen").desc(), F.col("token").desc()], limit).select("token", "last_seen")

@@ -109,3 +109,10 @@ WITH t AS (SELECT *, CASE WHEN coalesce(delay_ms, 0) > 0 THEN ts + to_millisecon
            FROM ops_events WHERE kind = 'task')
 SELECT seq, queue, name, args, due, row_number() OVER (PARTITION BY queue ORDER BY due, seq)::INTEGER AS position
 FROM t WHERE due <= (SELECT max(ts) FROM ops_events)"""
+
+VIEWED_TOGETHER_SQL = """
+WITH v AS (SELECT DISTINCT token, item FROM web_events WHERE kind = 'view' AND item IS NOT NULL),
+p AS (SELECT a.item, b.item AS other_item, count(*) AS sessions FROM v a JOIN v b USING (token)
+      WHERE a.item <> b.item GROUP BY ALL)
+SELECT *, row_number() OVER (PARTITION BY item ORDER BY sessions DESC, other_item) AS position
+FROM p QUALIFY position <= 10"""

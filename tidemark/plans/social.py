@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.codes import COUNTRIES, STATES
 from tidemark.operators.keyed import keyed_scan_input, running
+from tidemark.operators.pairs import shared_pairs
 from tidemark.operators.ranking import rank_within, top_per_key
 from tidemark.operators.scan import BUCKET, running_before, with_buckets
 from tidemark.sources.tables import load
@@ -59,6 +60,22 @@ def follow_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     return follows(_social(spark, data_dir))
 
 
+def suggestions(edges: DataFrame, n: int = 10, block: int = 10_000) -> DataFrame:
+    """For each user the ``n`` accounts followed by most of those they follow, but not by them; smaller ids first."""
+    followers = edges.select(F.col("followee").alias("through"), F.col("follower").alias("uid"))
+    followed = edges.select(F.col("follower").alias("through"), F.col("followee").alias("suggested_uid"))
+    pairs = shared_pairs(followers, followed, "through", block).where("uid != suggested_uid")
+    shared = pairs.groupBy("uid", "suggested_uid").agg(F.count("*").alias("shared"))
+    known = edges.select(F.col("follower").alias("uid"), F.col("followee").alias("suggested_uid"))
+    new = shared.join(known, ["uid", "suggested_uid"], "left_anti")
+    top = top_per_key(new, ["uid"], [F.col("shared").desc(), F.col("suggested_uid").asc()], n, out="position")
+    return top.withColumn("position", F.col("position").cast("int"))
+
+
+def follow_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return suggestions(follows(_social(spark, data_dir)))
+
+
 def users(social: DataFrame) -> DataFrame:
     """Registered uids with the login of their first signup."""
     s = social.where(F.col("action") == "signup")

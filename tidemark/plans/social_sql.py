@@ -96,3 +96,9 @@ LOCATION_ROLLUP_SQL = "WITH " + _LOC + " " + _ROLLUP.format(src="v")
 
 COHORT_ROLLUP_SQL = "WITH " + _LOC + """, c AS (SELECT v.* FROM social_events s JOIN v ON v.uid = s.other_uid
 WHERE s.action = 'follow' AND s.other_uid IS NOT NULL) """ + _ROLLUP.format(src="c")
+
+SUGGESTED_ACCOUNTS_SQL = "WITH " + _EDGES + """,
+p AS (SELECT a.follower AS uid, b.followee AS suggested_uid, count(*) AS shared
+      FROM edges a JOIN edges b ON a.followee = b.follower WHERE a.follower <> b.followee GROUP BY ALL)
+SELECT *, row_number() OVER (PARTITION BY uid ORDER BY shared DESC, suggested_uid) AS position
+FROM p ANTI JOIN edges e ON p.uid = e.follower AND p.suggested_uid = e.followee QUALIFY position <= 10"""
