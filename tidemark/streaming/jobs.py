@@ -12,16 +12,15 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.functions.expressions import celsius, epoch_seconds, utc_hour, utc_text
+from tidemark.functions.expressions import celsius, epoch_seconds, plus_millis, utc_hour, utc_text
 from tidemark.functions.text import index_terms
+from tidemark.operators.sensors import fraud_alerts as find_fraud
 from tidemark.plans.ops import PRECISIONS
 from tidemark.sources.tables import stream
-from tidemark.streaming.runtime import job_folder, run_to_end
-from tidemark.streaming.sinks import DeliveredBatches, current_rows, read_batches, upsert_batch, write_batch
-from tidemark.streaming.windows import ExactWindowStream, united
-
-EMPTY = "empty"
+from tidemark.streaming.sinks import KeyedTable, StreamJob, read_batches, united
+from tidemark.streaming.windows import ExactWindowStream
 
 
 def _mean_celsius(rows: DataFrame) -> DataFrame:
@@ -36,11 +35,11 @@ def avg_temperature_stream(spark: SparkSession, data_dir: str, run: str | None =
     Results are written to a table as windows close. At the end of input the
     windows still open are returned too; a resumed run may still change them.
     """
-    folder = job_folder(spark, "avg_temperature", run)
-    job = ExactWindowStream(folder, 1, 5_000, ["sensor_id", "temperature"], _mean_celsius)
-    src = stream(spark, data_dir, "readings", files_per_trigger)
-    run_to_end(src.writeStream.option("checkpointLocation", f"{folder}/checkpoint").foreachBatch(job.process))
-    return united(job.results(spark), job.flush(spark)[0]).select("sensor_id", "window_start", "window_end", "avg_celsius")
+    job = StreamJob(spark, "avg_temperature", run)
+    windows = ExactWindowStream(job, 1, 5_000, ["sensor_id", "temperature"], _mean_celsius)
+    job.process_all(stream(spark, data_dir, "readings", files_per_trigger), windows.process)
+    found = windows.results("sensor_id string, window_start timestamp, window_end timestamp, avg_celsius double")
+    return found.select("sensor_id", "window_start", "window_end", "avg_celsius")
 
 
 def _global_mean(spark: SparkSession):
@@ -53,40 +52,57 @@ def _global_mean(spark: SparkSession):
     return finalize
 
 
-def exactly_once_window_avg_files(spark: SparkSession, data_dir: str, run: str | None = None,
-                                  files_per_trigger: int | None = 1, interval: str | None = None) -> DataFrame:
-    """Global mean temperature per 1 s window written as text lines ``(end,avg)``.
-
-    A window's line is written in the micro-batch where it closes, into that
-    batch's own folder; files of a batch that failed are replaced when the
-    batch is replayed, and readers see only batches the checkpoint has
-    committed.  Lines of windows still open at the end of input go to a folder
-    of their own, named by the last batch, and are replaced when a resumed run
-    takes in more.  ``interval`` (e.g. ``"10 seconds"``) sets the commit cadence
-    of a long-running query; by default everything available is processed.
+_MEANS = "window_end_text string, avg_temperature double"
+
+
+class WindowMeanFiles:
+    """Global mean temperature per 1 s window as text lines ``(end,avg)`` in files.
+
+    Each micro-batch stages the lines of the windows it closes.  They move to the folder
+    ``lines`` once the checkpoint has committed the batch: when the next one begins, or
+    at the end of the run.  What a failed batch staged is replaced when it is replayed,
+    so lines are neither lost nor repeated, wherever the job stops.
     """
-    folder = job_folder(spark, "window_avg_files", run)
-    job = ExactWindowStream(folder, 1, 5_000, ["temperature"], _global_mean(spark))
-    lines = f"{folder}/lines"
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        job.process(batch, batch_id)
-        _write_lines(spark, job, lines, batch_id)
-
-    src = stream(spark, data_dir, "readings", files_per_trigger)
-    w = src.writeStream.option("checkpointLocation", f"{folder}/checkpoint").foreachBatch(process)
-    if interval:
-        w.trigger(processingTime=interval).start()
-        return spark.read.text(lines)
-    run_to_end(w)
-    still_open, last = job.flush(spark)
-    at_end = f"{folder}/lines_at_end"
-    if still_open is not None:
-        write_batch(_lines(still_open), at_end, last, fmt="text")
-    committed, ended = (read_batches(spark, path, fmt="text") for path in (lines, at_end))
-    if ended is not None and "batch_id" in ended.columns:
-        ended = ended.where(F.col("batch_id") == last)
-    return united(*(t if t is None else t.select("value") for t in (committed, ended))).select(
+    def __init__(self, spark: SparkSession, data_dir: str, run: str | None, files_per_trigger: int | None = 1):
+        self.job = StreamJob(spark, "window_avg_files", run)
+        self.windows = ExactWindowStream(self.job, 1, 5_000, ["temperature"], _global_mean(spark))
+        self.readings = stream(spark, data_dir, "readings", files_per_trigger)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        self.publish(batch_id - 1)
+        self.job.write("staged", _lines(self.windows.closed(batch, batch_id)), batch_id, "text")
+
+    def publish(self, batch_id: int) -> None:
+        """Move the lines of a committed batch to where readers look; doing it again changes nothing."""
+        staged = read_batches(self.job.spark, f"{self.job.folder}/staged", "text")
+        if staged is not None and "batch_id" in staged.columns:
+            self.job.write("lines", staged.where(F.col("batch_id") == batch_id).select("value"), batch_id, "text")
+
+    def start(self, interval: str = "10 seconds") -> StreamingQuery:
+        """Run until stopped, with a commit every ``interval``."""
+        return self.job.writer(self.readings, self.process).trigger(processingTime=interval).start()
+
+    def process_all(self) -> None:
+        self.job.process_all(self.readings, self.process)
+        self.publish(self.job.last_commit())
+
+    def lines(self) -> DataFrame:
+        """All published lines."""
+        return self.job.output("lines", "value string", "text")
+
+
+def exactly_once_window_avg_files(spark: SparkSession, data_dir: str, run: str | None = None,
+                                  files_per_trigger: int | None = 1) -> DataFrame:
+    """Write the lines of :class:`WindowMeanFiles` for everything available, and read them back.
+
+    Lines of windows still open at the end of input are returned too, but not
+    published, as a resumed run may still change them.
+    """
+    files = WindowMeanFiles(spark, data_dir, run, files_per_trigger)
+    files.process_all()
+    rest = files.windows.still_open()
+    return united(files.lines(), None if rest is None else _lines(rest)).select(
         F.regexp_extract("value", r"^\(([^,]*),", 1).alias("window_end_text"),
         F.regexp_extract("value", r",([^)]*)\)$", 1).try_cast("double").alias("avg_temperature"))
 
@@ -96,45 +112,33 @@ def _lines(results: DataFrame) -> DataFrame:
     return results.select(text.alias("value"))
 
 
-def _write_lines(spark: SparkSession, job: ExactWindowStream, lines: str, batch_id: int) -> None:
-    r = read_batches(spark, f"{job.folder}/results")
-    if r is None:
-        return
-    write_batch(_lines(r.where(F.col("batch_id") == batch_id)), lines, batch_id, fmt="text")
-
-
 def replay_safe_window_avg(spark: SparkSession, data_dir: str, run: str | None = None,
-                           files_per_trigger: int | None = 1, show: bool = False) -> DataFrame:
+                           files_per_trigger: int | None = 1, show: bool = True) -> DataFrame:
     """The same global 1 s means, delivered to a plain (appending) sink once per
     completed micro-batch; batch ids already delivered are skipped on replay,
     so delivery is at least once.  Windows still open at the end of input are
-    returned but not delivered, as a resumed run may still change them.  With
-    ``show`` each delivered row is printed."""
-    folder = job_folder(spark, "replay_safe_window_avg", run)
-    job = ExactWindowStream(folder, 1, 5_000, ["temperature"], _global_mean(spark))
-    delivered = DeliveredBatches(spark, f"{folder}/delivered")
-    sink = f"{folder}/sink"
-
-    def deliver(batch_id: int) -> None:
-        if delivered.done(batch_id):
-            return
-        rows = read_batches(spark, f"{folder}/results")
-        if rows is None:
-            return
-        rows = rows.where(F.col("batch_id") == batch_id).drop("batch_id")
-        rows.write.mode("append").parquet(sink)
-        if show:
-            for r in rows.toLocalIterator():
-                print(f"({r['window_end_text']},{r['avg_temperature']})")
-        delivered.record(batch_id)
+    returned but not delivered, as a resumed run may still change them.  Each
+    delivered row is printed unless ``show`` is off."""
+    job = StreamJob(spark, "replay_safe_window_avg", run)
+    windows = ExactWindowStream(job, 1, 5_000, ["temperature"], _global_mean(spark))
+    sink = f"{job.folder}/sink"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        job.process(batch, batch_id)
-        deliver(batch_id)
+        windows.process(batch, batch_id)
+        delivered = job.carried("delivered", batch_id + 1) if batch_id > 1 else None
+        if delivered is not None and delivered.first()["batch_id"] >= batch_id:
+            return
+        rows = read_batches(spark, f"{job.folder}/results")
+        if rows is not None and "batch_id" in rows.columns:
+            rows = rows.where(F.col("batch_id") == batch_id).drop("batch_id")
+            rows.write.mode("append").parquet(sink)
+            if show:
+                for r in rows.toLocalIterator():
+                    print(f"({r['window_end_text']},{r['avg_temperature']})")
+        job.carry("delivered", spark.range(1).select(F.lit(batch_id).alias("batch_id")), batch_id)
 
-    src = stream(spark, data_dir, "readings", files_per_trigger)
-    run_to_end(src.writeStream.option("checkpointLocation", f"{folder}/checkpoint").foreachBatch(process))
-    return united(read_batches(spark, sink), job.flush(spark)[0]).distinct()
+    job.process_all(stream(spark, data_dir, "readings", files_per_trigger), process)
+    return united(read_batches(spark, sink), windows.still_open()).distinct()
 
 
 def sensor_upsert_stream(spark: SparkSession, data_dir: str, run: str | None = None,
@@ -145,20 +149,42 @@ def sensor_upsert_stream(spark: SparkSession, data_dir: str, run: str | None = N
     its version with the greatest ``last_seq``, so replaying any prefix of the
     stream leaves the table unchanged.
     """
-    folder = job_folder(spark, "sensor_upsert", run)
-    table = f"{folder}/table"
+    job = StreamJob(spark, "sensor_upsert", run)
+    table = KeyedTable(job, ["sensor_id"], version="last_seq")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         r = batch.where(F.col("temperature").isNotNull())
         last = r.groupBy("sensor_id").agg(F.max(F.struct("seq", "temperature")).alias("l"))
-        upsert_batch(last.select("sensor_id", F.col("l.temperature").alias("temperature"),
-                                 F.col("l.seq").alias("last_seq")), table, batch_id)
+        table.upsert(last.select("sensor_id", F.col("l.temperature").alias("temperature"),
+                                 F.col("l.seq").alias("last_seq")), batch_id)
+
+    job.process_all(stream(spark, data_dir, "readings", files_per_trigger), process)
+    return table.rows().select("sensor_id", "temperature", "last_seq")
+
+
+def latest_window_max_stream(spark: SparkSession, data_dir: str, run: str | None = None,
+                             files_per_trigger: int | None = 1) -> DataFrame:
+    """Lookup table of each sensor's maximum in its most recent closed 10 s window.
+
+    The table is kept current as windows close.  The returned rows also count the
+    windows still open at the end of input.
+    """
+
+    def maxima(rows: DataFrame) -> DataFrame:
+        r = rows.where(F.col("temperature").isNotNull())
+        g = r.groupBy("sensor_id", "window_end").agg(F.max("temperature").alias("max_temperature"))
+        last = F.max_by(F.struct("window_end", "max_temperature"), "window_end").alias("l")
+        return g.groupBy("sensor_id").agg(last).select("sensor_id", "l.*")
 
-    src = stream(spark, data_dir, "readings", files_per_trigger)
-    run_to_end(src.writeStream.option("checkpointLocation", f"{folder}/checkpoint").foreachBatch(process))
-    log = read_batches(spark, table)
-    latest = log.groupBy("sensor_id").agg(F.max(F.struct("last_seq", "temperature")).alias("l"))
-    return latest.select("sensor_id", F.col("l.temperature").alias("temperature"), F.col("l.last_seq").alias("last_seq"))
+    job = StreamJob(spark, "latest_window_max", run)
+    windows = ExactWindowStream(job, 10, 5_000, ["sensor_id", "temperature"], maxima)
+    table = KeyedTable(job, ["sensor_id"], version="window_end")
+    job.process_all(stream(spark, data_dir, "readings", files_per_trigger),
+                    lambda batch, batch_id: table.upsert(windows.closed(batch, batch_id), batch_id))
+    columns = ["sensor_id", "window_end", "max_temperature"]
+    rows = united(*(t if t is None else t.select(*columns) for t in (table.rows(), windows.still_open())))
+    last = F.max_by(F.struct("window_end", "max_temperature"), "window_end").alias("l")
+    return rows.groupBy("sensor_id").agg(last).select("sensor_id", "l.*")
 
 
 # --- live keyed aggregates -------------------------------------------------------------------
@@ -166,17 +192,11 @@ def sensor_upsert_stream(spark: SparkSession, data_dir: str, run: str | None = N
 def _live(spark: SparkSession, data_dir: str, table: str, job: str, build, keys, run: str | None,
           files_per_trigger: int | None, partition_by=()) -> DataFrame:
     """Run an update-mode streaming aggregation and upsert every micro-batch's
-    changed rows into a keyed changelog table; return the live rows."""
-    folder = job_folder(spark, job, run)
-    path = f"{folder}/table"
-    agg = build(stream(spark, data_dir, table, files_per_trigger))
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(batch, path, batch_id)
-
-    writer = agg.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/checkpoint")
-    run_to_end(writer.foreachBatch(process))
-    return current_rows(spark, path, keys)
+    changed rows into a keyed table; return the live rows."""
+    run_of_job = StreamJob(spark, job, run)
+    kept = KeyedTable(run_of_job, keys, partition_by=partition_by)
+    run_of_job.process_all(build(stream(spark, data_dir, table, files_per_trigger)), kept.upsert, mode="update")
+    return kept.rows()
 
 
 def live_item_popularity(spark: SparkSession, data_dir: str, run: str | None = None,
@@ -236,7 +256,7 @@ def live_multi_resolution_counters(spark: SparkSession, data_dir: str, run: str
             F.sum("value").alias("count"))
 
     out = _live(spark, data_dir, "ops_events", "live_multi_resolution_counters", build,
-                ["name", "precision", "bucket"], run, files_per_trigger)
+                ["name", "precision", "bucket"], run, files_per_trigger, partition_by=["precision"])
     return out.select("name", "precision", "bucket", "count")
 
 
@@ -264,22 +284,21 @@ def live_inverted_index(spark: SparkSession, data_dir: str, run: str | None = No
     The least-seq post of each new article is indexed; articles already in the
     index are skipped, so no posting is written twice.
     """
-    folder = job_folder(spark, "live_inverted_index", run)
-    path = f"{folder}/postings"
+    job = StreamJob(spark, "live_inverted_index", run)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         p = batch.where(F.col("action") == "post")
         first = p.groupBy("article_id").agg(F.min(F.struct("seq", "title", "body")).alias("p"))
-        known = read_batches(spark, path, before=batch_id)
-        if known is not None:
+        known = read_batches(spark, f"{job.folder}/postings")
+        if known is not None and "batch_id" in known.columns:
+            known = known.where(F.col("batch_id") < batch_id)
             first = first.join(known.select("article_id").distinct(), "article_id", "left_anti")
         content = F.concat(F.coalesce(F.col("p.title"), F.lit("")), F.lit(" "), F.coalesce(F.col("p.body"), F.lit("")))
         postings = first.select(F.explode(index_terms(content)).alias("term"), "article_id").distinct()
-        write_batch(postings.sortWithinPartitions("term"), path, batch_id)
+        job.write("postings", postings.sortWithinPartitions("term"), batch_id)
 
-    src = stream(spark, data_dir, "article_events", files_per_trigger)
-    run_to_end(src.writeStream.option("checkpointLocation", f"{folder}/checkpoint").foreachBatch(process))
-    return read_batches(spark, path).select("term", "article_id")
+    job.process_all(stream(spark, data_dir, "article_events", files_per_trigger), process)
+    return job.output("postings", "term string, article_id long").select("term", "article_id")
 
 
 def live_unique_visitors(spark: SparkSession, data_dir: str, run: str | None = None,
@@ -293,82 +312,48 @@ def live_unique_visitors(spark: SparkSession, data_dir: str, run: str | None = N
         r = rows.where(F.col("visitor").isNotNull())
         return r.groupBy(F.col("window_start").alias("hour")).agg(F.count_distinct("visitor").alias("visitors"))
 
-    folder = job_folder(spark, "live_unique_visitors", run)
-    job = ExactWindowStream(folder, 3600, 3_600_000, ["visitor"], finalize)
+    job = StreamJob(spark, "live_unique_visitors", run)
+    windows = ExactWindowStream(job, 3600, 3_600_000, ["visitor"], finalize)
     src = stream(spark, data_dir, "web_events", files_per_trigger).select(
         "seq", "ts", visitor_id(F.col("token")).alias("visitor"))
-    run_to_end(src.writeStream.option("checkpointLocation", f"{folder}/checkpoint").foreachBatch(job.process))
-    return united(job.results(spark), job.flush(spark)[0]).select("hour", "visitors")
+    job.process_all(src, windows.process)
+    return windows.results("hour timestamp, visitors long").select("hour", "visitors")
 
 
 # --- fraud -------------------------------------------------------------------------------------
 
-_ALERT_SCHEMA = "account_id long, seq long, ts timestamp, amount double, small_amount double"
-_LAST_CHARGE_SCHEMA = "amount double, ts_us long, seq long"
-
-
-def _detect_probe_then_large(small: float, large: float, within_ms: int):
-    import pandas as pd
-
-    def detect(key, chunks, state):
-        rows = pd.concat(list(chunks), ignore_index=True)
-        rows = rows[rows["amount"].notna()].drop_duplicates("seq").sort_values("seq")
-        ts_us = rows["ts"].astype("datetime64[us]").astype("int64")
-        rows = rows.assign(ts_us=ts_us.values)
-        if state.exists:
-            amount, prev_us, prev_seq = state.get
-            rows = rows[rows["seq"] > prev_seq]
-            prev = pd.DataFrame({"amount": [amount], "ts_us": [prev_us], "seq": [prev_seq]})
-        else:
-            prev = pd.DataFrame({"amount": pd.Series([], dtype="float64"), "ts_us": pd.Series([], dtype="int64"),
-                                 "seq": pd.Series([], dtype="int64")})
-        if len(rows):
-            chain = pd.concat([prev, rows[["amount", "ts_us", "seq"]]], ignore_index=True)
-            before = chain.shift(1).iloc[len(prev):]
-            cur = chain.iloc[len(prev):]
-            gap = cur["ts_us"] - before["ts_us"]
-            hit = (before["amount"] < small) & (cur["amount"] > large) & (gap > 0) & (gap < within_ms * 1000)
-            hits = rows.loc[hit.values]
-            last = chain.iloc[-1]
-            state.update((float(last["amount"]), int(last["ts_us"]), int(last["seq"])))
-            if len(hits):
-                yield pd.DataFrame({
-                    "account_id": hits["account_id"].values, "seq": hits["seq"].values, "ts": hits["ts"].values,
-                    "amount": hits["amount"].values, "small_amount": before["amount"][hit.values].values,
-                })
-
-    return detect
-
-
 def fraud_alerts_stream(spark: SparkSession, data_dir: str, run: str | None = None,
-                        files_per_trigger: int | None = 1, console: bool = True) -> DataFrame:
-    """Stream of probe-then-large-charge alerts, keyed by account.
-
-    Each account keeps only its last non-null charge, whose own time decides
-    whether it still matters, so results don't depend on when batches run.
-    Alerts of a micro-batch go to an alert log (one partition per batch, so a
-    replayed batch replaces its alerts), and the workers print each of them
-    unless ``console`` is off.  The returned table is the whole log.
+                        files_per_trigger: int | None = 1, console: bool = True, within_ms: int = 60_000) -> DataFrame:
+    """Stream of probe-then-large-charge alerts.
+
+    Between batches only the last charge of each account is kept, and only while it can
+    still matter: until a charge of any account is ``within_ms`` past it, with an hour to
+    spare for charges that arrive late.  Alerts go to a log and, unless ``console`` is
+    off, to the workers' standard error.  The returned table is the whole log.
     """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    folder = job_folder(spark, "fraud_alerts", run)
-    log = f"{folder}/alerts"
-    tx = stream(spark, data_dir, "transactions", files_per_trigger).select("account_id", "seq", "ts", "amount")
-    alerts = tx.groupBy("account_id").applyInPandasWithState(
-        _detect_probe_then_large(1.00, 500.00, 60_000), _ALERT_SCHEMA, _LAST_CHARGE_SCHEMA, "append",
-        GroupStateTimeout.NoTimeout)
-
-    def fan_out(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        write_batch(batch, log, batch_id)
+    job = StreamJob(spark, "fraud_alerts", run)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        before, mark = job.carried("last", batch_id), job.carried("mark", batch_id)
+        last_seq, high = (None, None) if mark is None else mark.first()
+        charges = batch.where(F.col("amount").isNotNull()).select("account_id", "seq", "ts", "amount")
+        if last_seq is not None:
+            charges = charges.where(F.col("seq") > last_seq)  # others came before
+        newest = batch.agg(F.max("seq"), F.max("ts")).first()
+        seq, high = (max([v for v in pair if v is not None], default=None) for pair in zip((last_seq, high), newest))
+        rows = united(before, charges)
+        alerts = find_fraud(rows, within_ms=within_ms)
+        if last_seq is not None:
+            alerts = alerts.where(F.col("seq") > last_seq)
+        job.write("alerts", alerts, batch_id)
         if console:
-            batch.foreach(lambda alert: print("fraud alert:", alert, file=sys.stderr))
-        batch.unpersist()
-
-    writer = alerts.writeStream.outputMode("append").option("checkpointLocation", f"{folder}/checkpoint")
-    run_to_end(writer.foreachBatch(fan_out))
-    out = read_batches(spark, log)
-    if out is None:
-        return spark.createDataFrame([], _ALERT_SCHEMA)
-    return out.drop("batch_id")
+            alerts = read_batches(spark, f"{job.folder}/alerts")
+            if alerts is not None and "batch_id" in alerts.columns:
+                alerts.where(F.col("batch_id") == batch_id).foreach(lambda alert: print("fraud alert:", alert, file=sys.stderr))
+        last = rows.groupBy("account_id").agg(F.max(F.struct("seq", "ts", "amount")).alias("l")).select("account_id", "l.*")
+        expires = plus_millis("ts", within_ms + 3_600_000)
+        job.carry("last", last.where(expires >= F.lit(high).cast("timestamp")), batch_id)
+        job.carry("mark", spark.createDataFrame([(seq, high)], "seq long, high timestamp"), batch_id)
+
+    job.process_all(stream(spark, data_dir, "transactions", files_per_trigger), process)
+    return job.output("alerts", "account_id long, seq long, ts timestamp, amount double, small_amount double")

@@ -34,12 +34,3 @@ def run_to_end(writer: DataStreamWriter, timeout_s: float | None = None) -> None
             q.stop()
     if q.exception() is not None:
         raise q.exception()
-
-
-def batch_writer(fn):
-    """Wrap a ``(df, batch_id)`` function for ``foreachBatch``."""
-
-    def run(df: DataFrame, batch_id: int) -> None:
-        fn(df, batch_id)
-
-    return run
