@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.sources.tables import load
+from tidemark.streaming.outputs import result_table
 
 
 def _inventory_events(market: DataFrame) -> DataFrame:
@@ -28,10 +29,6 @@ def listings(market: DataFrame) -> DataFrame:
                       F.coalesce(F.col("_prev") == "stock", F.lit(False)).alias("listed"))
 
 
-def market_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return listings(load(spark, data_dir, "market_events"))
-
-
 def remaining_inventory(market: DataFrame) -> DataFrame:
     """(user_name, item) still held after the listings: the last stock/list row is a stock."""
     ev = _inventory_events(market)
@@ -39,5 +36,8 @@ def remaining_inventory(market: DataFrame) -> DataFrame:
     return last.where(F.col("a") == "stock").select("user_name", "item")
 
 
-def write_inventory(spark: SparkSession, data_dir: str, out_path: str) -> None:
-    remaining_inventory(load(spark, data_dir, "market_events")).write.mode("overwrite").parquet(out_path)
+def market_listings(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
+    """Each list request and its outcome.  The run's folder gets the ``inventory`` that is left."""
+    market = load(spark, data_dir, "market_events")
+    result_table(remaining_inventory(market), "market_listings", "inventory", run)
+    return listings(market)

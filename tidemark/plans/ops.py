@@ -13,6 +13,7 @@ from tidemark.functions.expressions import epoch_seconds, plus_millis, utc_hour,
 from tidemark.functions.json_text import top_fields
 from tidemark.operators.ranking import rank_within, top_k, top_per_key
 from tidemark.sources.tables import load
+from tidemark.streaming.outputs import result_table
 
 PRECISIONS = (1, 5, 60, 300, 3600, 18000, 86400)
 
@@ -77,8 +78,11 @@ def retained_counters(ops: DataFrame, samples: int = 100, as_of: int | None = No
     )
 
 
-def counter_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    return retained_counters(_ops(spark, data_dir))
+def counter_retention(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
+    """The counters that are kept.  The run's folder gets the ``catalogue`` of names that still hold a bucket."""
+    retained = result_table(retained_counters(_ops(spark, data_dir)), "counter_retention", "counters", run)
+    result_table(counter_catalogue(retained), "counter_retention", "catalogue", run)
+    return retained
 
 
 def counter_catalogue(retained: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from tidemark.operators import sensors as ops
 from tidemark.operators.watermarks import arrival_watermark, is_late_row
 from tidemark.operators.windows import split_on_window_close, windowed_aggregate
 from tidemark.sources.tables import load
+from tidemark.streaming.outputs import result_table
 
 UNKNOWN_ROOM = "UNKNOWN ROOM"
 
@@ -170,14 +171,24 @@ def room_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_room(r, load(spark, data_dir, "sensor_rooms")).select("seq", "sensor_id", "room")
 
 
-def room_window_avg(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean Celsius per room per one-minute window; unknown sensors pool under UNKNOWN ROOM."""
+def _by_day(rows: DataFrame, ts: str, job: str, name: str, run: str | None) -> DataFrame:
+    """``rows`` written to a table with a partition for each UTC day of ``ts``."""
+    day = utc_text(rows.sparkSession, ts, "yyyy-MM-dd").alias("day")
+    return result_table(rows.select("*", day), job, name, run, partition_by=["day"]).drop("day")
+
+
+def room_window_avg(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
+    """Mean Celsius per room per one-minute window; unknown sensors pool under UNKNOWN ROOM.
+
+    The rows are written by day to the table ``means`` of the run's folder.
+    """
     d = split_on_window_close(_readings(spark, data_dir), 60, 5_000)
     kept = d.where(~F.col("dropped") & F.col("temperature").isNotNull())
     kept = with_room(kept, load(spark, data_dir, "sensor_rooms"))
-    return kept.groupBy("room", "window_end").agg(
+    means = kept.groupBy("room", "window_end").agg(
         F.avg(celsius("temperature")).alias("avg_celsius"), F.count_distinct("sensor_id").alias("sensors")
     )
+    return _by_day(means, "window_end", "room_window_avg", "means", run)
 
 
 # --- filters, side outputs, alerts ---------------------------------------------
@@ -218,8 +229,12 @@ def dynamic_threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.dynamic_threshold_alerts(_readings(spark, data_dir), _controls(spark, data_dir))
 
 
-def sensor_alert_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fire, jump, threshold and freezing alerts in one feed, with the reading's fields."""
+def sensor_alert_feed(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
+    """Fire, jump, threshold and freezing alerts in one feed, with the reading's fields.
+
+    They are written by day to the table ``alerts`` of the run's folder; a run of the
+    same name replaces them, so none is repeated.
+    """
     readings = _readings(spark, data_dir)
     controls = _controls(spark, data_dir)
     alerts = (
@@ -229,7 +244,8 @@ def sensor_alert_feed(spark: SparkSession, data_dir: str) -> DataFrame:
         .unionByName(ops.freezing_alarms(readings).select(F.lit("freezing").alias("alert_type"), "seq"))
     )
     facts = ops.dedupe_seq(readings.select("seq", "sensor_id", "ts", "temperature"))
-    return alerts.join(facts, "seq").select("alert_type", "seq", "sensor_id", "ts", "temperature")
+    alerts = alerts.join(facts, "seq").select("alert_type", "seq", "sensor_id", "ts", "temperature")
+    return _by_day(alerts, "ts", "sensor_alert_feed", "alerts", run)
 
 
 # --- rolling aggregates ----------------------------------------------------------

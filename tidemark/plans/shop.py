@@ -11,6 +11,7 @@ from tidemark.functions.expressions import floor_to, utc_hour
 from tidemark.operators.pairs import shared_pairs
 from tidemark.operators.ranking import rank_within, top_k, top_per_key
 from tidemark.sources.tables import load
+from tidemark.streaming.outputs import result_table
 
 
 def _web(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,8 +83,13 @@ def kept_sessions(web: DataFrame, limit: int = 1000) -> DataFrame:
     return top_k(s, [F.col("last_seen").desc(), F.col("token").desc()], limit).select("token", "last_seen")
 
 
-def session_retention(spark: SparkSession, data_dir: str, limit: int = 1000) -> DataFrame:
-    return kept_sessions(_web(spark, data_dir), limit)
+def session_retention(spark: SparkSession, data_dir: str, run: str | None = None, limit: int = 1000,
+                      full: bool = False) -> DataFrame:
+    """The newest sessions.  The run's folder gets ``web_events`` without the history of the others."""
+    web = _web(spark, data_dir)
+    kept = result_table(kept_sessions(web, limit), "session_retention", "sessions", run)
+    result_table(pruned_history(web, kept, full), "session_retention", "web_events", run)
+    return kept
 
 
 def pruned_history(web: DataFrame, kept: DataFrame, full: bool = False) -> DataFrame:
@@ -96,11 +102,6 @@ def pruned_history(web: DataFrame, kept: DataFrame, full: bool = False) -> DataF
     return web.where(~F.col("kind").isin(*kinds)).unionByName(session_rows)
 
 
-def write_pruned_history(spark: SparkSession, data_dir: str, out_path: str, limit: int = 1000, full: bool = False) -> None:
-    web = _web(spark, data_dir)
-    pruned_history(web, kept_sessions(web, limit), full).write.mode("overwrite").parquet(out_path)
-
-
 def cacheable(web: DataFrame, top_items: int = 10_000) -> DataFrame:
     """Per view/request row: may its page be cached?
 

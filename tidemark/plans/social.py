@@ -12,6 +12,7 @@ from tidemark.operators.pairs import shared_pairs
 from tidemark.operators.ranking import rank_within, top_per_key
 from tidemark.operators.scan import BUCKET, running_before, with_buckets
 from tidemark.sources.tables import load
+from tidemark.streaming.outputs import result_table
 
 TIMELINE_SIZE = 1000
 PAGE_SIZE = 30
@@ -111,8 +112,11 @@ def statuses(social: DataFrame) -> DataFrame:
     return live.join(gone, ["status_id", "uid"], "left_anti")
 
 
-def status_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return statuses(_social(spark, data_dir)).select("status_id", "uid", "login", "message", "data", "posted")
+def status_table(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
+    """Live posts of known users.  The run's folder gets the ``rejected`` posts with the reason."""
+    social = _social(spark, data_dir)
+    result_table(rejected_posts(social), "status_table", "rejected", run)
+    return statuses(social).select("status_id", "uid", "login", "message", "data", "posted")
 
 
 def user_counters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -210,13 +214,18 @@ def chat_messages(social: DataFrame) -> DataFrame:
                          "ts", "seq", "recipients")
 
 
-def chat_message_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return chat_messages(_social(spark, data_dir)).select("chat_id", "message_id", "sender", "message", "ts")
+def chat_message_log(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
+    """All chat messages, numbered within their chat.  The run's folder gets the ``members`` and their cursors."""
+    social = _social(spark, data_dir)
+    result_table(chat_members(social), "chat_message_log", "members", run)
+    return chat_messages(social).select("chat_id", "message_id", "sender", "message", "ts")
 
 
 def chat_members(social: DataFrame) -> DataFrame:
     """Members of each chat: the first message's recipients plus its sender, cursor 0."""
-    m = chat_messages(social).where(F.col("message_id") == 1)
+    sent = social.where((F.col("action") == "chat_send") & F.col("chat_id").isNotNull())
+    m = sent.groupBy("chat_id").agg(F.min(F.struct("seq", "recipients", F.col("uid").alias("sender"))).alias("m"))
+    m = m.select("chat_id", "m.*")
     who = F.array_union(F.coalesce(F.col("recipients"), F.array().cast("array<bigint>")), F.array(F.col("sender")))
     return m.select("chat_id", F.explode(who).alias("uid")).where(F.col("uid").isNotNull()).distinct().withColumn(
         "cursor", F.lit(0).cast("long"))
@@ -240,17 +249,24 @@ def member_cursors(social: DataFrame) -> DataFrame:
 
 def pending_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     social = _social(spark, data_dir)
-    msgs = chat_messages(social).select("chat_id", "message_id")
+    slim = social.where(F.col("action") == "chat_send").select(
+        "action", "chat_id", "seq", *[F.lit(None).alias(c) for c in ("uid", "message", "ts", "recipients")])
+    msgs = chat_messages(slim).select("chat_id", "message_id")
     cur = member_cursors(social)
     return cur.join(msgs, "chat_id").where(F.col("message_id") > F.col("cursor")).select("chat_id", "uid", "message_id")
 
 
-def chat_ack_and_trim(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages kept after every member's cursor moved: those above the chat's least cursor."""
+def chat_ack_and_trim(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
+    """Messages kept after every member's cursor moved: those above the chat's least cursor.
+
+    The run's folder gets the new ``cursors`` and the trimmed ``messages``.
+    """
     social = _social(spark, data_dir)
-    floor = member_cursors(social).groupBy("chat_id").agg(F.min("cursor").alias("floor"))
-    msgs = chat_messages(social).select("chat_id", "message_id")
-    return msgs.join(floor, "chat_id").where(F.col("message_id") > F.col("floor")).select("chat_id", "message_id")
+    cursors = result_table(member_cursors(social), "chat_ack_and_trim", "cursors", run)
+    floor = cursors.groupBy("chat_id").agg(F.min("cursor").alias("floor"))
+    kept = chat_messages(social).join(floor, "chat_id").where(F.col("message_id") > F.col("floor"))
+    kept = kept.select("chat_id", "message_id", "sender", "message", "ts")
+    return result_table(kept, "chat_ack_and_trim", "messages", run).select("chat_id", "message_id")
 
 
 # --- contacts and guilds ----------------------------------------------------------------

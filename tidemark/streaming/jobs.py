@@ -125,8 +125,8 @@ def replay_safe_window_avg(spark: SparkSession, data_dir: str, run: str | None =
 
     def process(batch: DataFrame, batch_id: int) -> None:
         windows.process(batch, batch_id)
-        delivered = job.carried("delivered", batch_id + 1) if batch_id > 1 else None
-        if delivered is not None and delivered.first()["batch_id"] >= batch_id:
+        delivered = read_batches(spark, f"{job.folder}/delivered_{batch_id % 2}")
+        if delivered is not None and delivered.first()["batch_id"] == batch_id:
             return
         rows = read_batches(spark, f"{job.folder}/results")
         if rows is not None and "batch_id" in rows.columns:
