@@ -135,7 +135,7 @@ def replay_safe_window_avg(spark: SparkSession, data_dir: str, run: str | None =
             if show:
                 for r in rows.toLocalIterator():
                     print(f"({r['window_end_text']},{r['avg_temperature']})")
-        job.carry("delivered", spark.range(1).select(F.lit(batch_id).alias("batch_id")), batch_id)
+        job.note("delivered", batch_id, batch_id=F.lit(batch_id))
 
     job.process_all(stream(spark, data_dir, "readings", files_per_trigger), process)
     return united(read_batches(spark, sink), windows.still_open()).distinct()
@@ -353,7 +353,7 @@ def fraud_alerts_stream(spark: SparkSession, data_dir: str, run: str | None = No
         last = rows.groupBy("account_id").agg(F.max(F.struct("seq", "ts", "amount")).alias("l")).select("account_id", "l.*")
         expires = plus_millis("ts", within_ms + 3_600_000)
         job.carry("last", last.where(expires >= F.lit(high).cast("timestamp")), batch_id)
-        job.carry("mark", spark.createDataFrame([(seq, high)], "seq long, high timestamp"), batch_id)
+        job.note("mark", batch_id, seq=F.lit(seq).cast("long"), high=F.lit(high).cast("timestamp"))
 
     job.process_all(stream(spark, data_dir, "transactions", files_per_trigger), process)
     return job.output("alerts", "account_id long, seq long, ts timestamp, amount double, small_amount double")

@@ -40,7 +40,7 @@ def late_readings(spark: SparkSession, data_dir: str, run: str | None = None, fi
         mark = job.carried("high", batch_id)
         high = None if mark is None else mark.first()["high"]
         newest = max([v for v in (high, batch.agg(F.max("ts")).first()[0]) if v is not None], default=None)
-        job.carry("high", spark.createDataFrame([(newest,)], "high timestamp"), batch_id)
+        job.note("high", batch_id, high=F.lit(newest).cast("timestamp"))
         initial = None if high is None else F.lit(high).cast("timestamp")
         marked = arrival_watermark(job.unseen(batch, batch_id), delay_ms, initial_high=initial)
         marked = marked.select(*batch.columns, F.coalesce(is_late_row(), F.lit(False)).alias("late")).persist()

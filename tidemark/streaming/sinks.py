@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -93,13 +93,17 @@ class StreamJob:
         """Keep ``df`` for the next batch.  Batches use two places in turn, so state takes no more room as time goes on."""
         df.write.mode("overwrite").parquet(f"{self.folder}/{name}_{batch_id % 2}")
 
+    def note(self, name: str, batch_id: int, **values: Column) -> None:
+        """Carry one row of ``values``."""
+        self.carry(name, self.spark.range(0, 1, 1, 1).select(*[v.alias(k) for k, v in values.items()]), batch_id)
+
     def unseen(self, batch: DataFrame, batch_id: int, order: str = "seq") -> DataFrame:
         """The rows of ``batch`` that come after those of earlier batches; others are deliveries of the same rows again."""
         mark = self.carried("seen", batch_id)
         last = None if mark is None else mark.first()["last"]
         newest = max([v for v in (last, batch.agg(F.max(order)).first()[0]) if v is not None], default=None)
-        self.carry("seen", self.spark.createDataFrame([(newest,)], "last long"), batch_id)
-        return (batch if last is None else batch.where(F.col(order) > last)).dropDuplicates([order])
+        self.note("seen", batch_id, last=F.lit(newest).cast("long"))
+        return batch if last is None else batch.where(F.col(order) > last)
 
     def carried(self, name: str, batch_id: int) -> DataFrame | None:
         """What the batch before ``batch_id`` kept; None for the first."""
