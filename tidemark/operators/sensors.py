@@ -7,11 +7,13 @@ Rows repeating a ``seq`` are replays and count once.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.expressions import celsius, plus_millis
-from tidemark.operators.keyed import finish, keyed_scan_input, previous_value, running, running_max_before
+from tidemark.operators.keyed import finish, fold_sorted, keyed_scan_input, previous_value, running, running_max_before
 from tidemark.operators.scan import BUCKET, last_before, running_before, with_buckets
 from tidemark.operators.watermarks import arrival_watermark
 
@@ -191,7 +193,7 @@ def rising_alerts(readings: DataFrame, as_of=None, rise_ms: int = 1000) -> DataF
     or before ``as_of`` (default: the greatest ts of the input).
 
     Falls split each sensor's readings into independent runs; the timer chain
-    of a run is folded over its rows in order.
+    of a run is folded over its rows as they stream by in order.
     """
     r = readings.where(F.col("temperature").isNotNull())
     d = keyed_scan_input(r, ["sensor_id"], "seq")
@@ -205,32 +207,27 @@ def rising_alerts(readings: DataFrame, as_of=None, rise_ms: int = 1000) -> DataF
     # so a run number counts the falls strictly before a row.
     d = running_before(d, F.col("fall").cast("long"), "run", ["seq"], ["sensor_id"], "sum")
     d = finish(d.withColumn("run", F.coalesce(F.col("run"), F.lit(0))))
-    runs = d.groupBy("sensor_id", "run").agg(
-        F.sort_array(F.collect_list(F.struct("seq", "clock", "rise", "fall"))).alias("rows")
-    )
-    stop = F.lit(None).cast("timestamp")
-    zero = F.struct(stop.alias("t"), F.array().cast("array<timestamp>").alias("fired"))
-
-    def step(acc, row):
-        pending = acc["t"]
-        fires = pending.isNotNull() & (pending <= row["clock"])
-        fired = F.when(fires, F.concat(acc["fired"], F.array(pending))).otherwise(acc["fired"])
-        t = F.when(fires, stop).otherwise(pending)
-        t = F.when(row["fall"], stop).when(row["rise"] & t.isNull(), plus_millis(row["clock"], rise_ms)).otherwise(t)
-        return F.struct(t.alias("t"), fired.alias("fired"))
-
-    folded = runs.select("sensor_id", "run", F.aggregate("rows", zero, step).alias("s"))
+
+    def timers(key: tuple, rows):
+        """Rows (sensor_id, run, time, fired): the timers that fire within a run, and the one it leaves pending."""
+        pending = None
+        for _, _, _, clock, rise, fall in rows:
+            if pending is not None and pending <= clock:
+                yield *key, pending, True
+                pending = None
+            if fall:
+                pending = None
+            elif rise and pending is None:
+                pending = clock + timedelta(milliseconds=rise_ms)
+        if pending is not None:
+            yield *key, pending, False
+
+    rows = d.select("sensor_id", "run", "seq", "clock", "rise", "fall")
+    timed = fold_sorted(rows, ["sensor_id", "run"], ["seq"], timers, "sensor_id string, run long, fire_ts timestamp, fired boolean")
     last_run = d.groupBy("sensor_id").agg(F.max("run").alias("last_run"))
-    if as_of is None:
-        as_of_col = F.lit(readings.agg(F.max("ts")).first()[0]).cast("timestamp")
-    else:
-        as_of_col = F.lit(as_of).cast("timestamp")
-    folded = folded.join(last_run, "sensor_id")
-    tail = F.when(
-        (F.col("run") == F.col("last_run")) & F.col("s.t").isNotNull() & (F.col("s.t") <= as_of_col),
-        F.array(F.col("s.t")),
-    ).otherwise(F.array().cast("array<timestamp>"))
-    fires = folded.select("sensor_id", F.explode(F.concat(F.col("s.fired"), tail)).alias("fire_ts"))
+    as_of = readings.agg(F.max("ts")).first()[0] if as_of is None else as_of
+    at_end = (F.col("run") == F.col("last_run")) & (F.col("fire_ts") <= F.lit(as_of).cast("timestamp"))
+    fires = timed.join(last_run, "sensor_id").where(F.col("fired") | at_end).select("sensor_id", "fire_ts")
     return fires.withColumn(
         "message",
         F.format_string("Temperature of sensor '%s' monotonically increased for 1 second.", F.col("sensor_id")),

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.codes import COUNTRIES, STATES
-from tidemark.operators.keyed import keyed_scan_input, running
+from tidemark.operators.keyed import fold_sorted, keyed_scan_input
 from tidemark.operators.pairs import shared_pairs
 from tidemark.operators.ranking import rank_within, top_per_key
 from tidemark.operators.scan import BUCKET, running_before, with_buckets
@@ -273,20 +273,21 @@ def chat_ack_and_trim(spark: SparkSession, data_dir: str, run: str | None = None
 
 def recent_contact_lists(social: DataFrame, keep: int = CONTACTS_KEPT) -> DataFrame:
     """Move-to-front contact list per user, at most ``keep`` entries; removals
-    never bring back an evicted contact.  The list is folded over each user's
-    events in seq order."""
+    never bring back an evicted contact.  A user's events stream by in seq order, and
+    only the list is held."""
     ev = social.where(F.col("action").isin("contact_add", "contact_remove") & F.col("member").isNotNull())
-    per_user = ev.groupBy("uid").agg(F.sort_array(F.collect_list(F.struct("seq", "action", "member"))).alias("ev"))
-    empty = F.array().cast("array<string>")
 
-    def step(acc, e):
-        rest = F.filter(acc, lambda c: c != e["member"])
-        added = F.slice(F.concat(F.array(e["member"]), rest), 1, keep)
-        return F.when(e["action"] == "contact_add", added).otherwise(rest)
-
-    lists = per_user.select("uid", F.aggregate("ev", empty, step).alias("l"))
-    return lists.select("uid", F.posexplode("l").alias("pos", "contact")).select(
-        "uid", (F.col("pos") + 1).cast("int").alias("position"), "contact")
+    def contacts(key: tuple, rows):
+        found: list[str] = []
+        for _, _, action, member in rows:
+            if member in found:
+                found.remove(member)
+            if action == "contact_add":
+                found = [member, *found[: keep - 1]]
+        yield from ((*key, i, member) for i, member in enumerate(found, 1))
+
+    return fold_sorted(ev.select("uid", "seq", "action", "member"), ["uid"], ["seq", "action", "member"], contacts,
+                       "uid long, position int, contact string")
 
 
 def recent_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
