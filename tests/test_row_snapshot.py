@@ -1,26 +1,11 @@
 """The row JSON snapshot against a sequential replay of its refresh requests."""
 
 import json
-import os
-import sys
 
-import pytest
-
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__)))))
-
-from _checks.ops.row_json_snapshot import refresh_input, row_json_snapshot_of_tasks
-from tidemark.plans.ops import row_json_snapshot
+from tidemark.plans.ops import inventory_snapshot, row_json_snapshot
 from tidemark.sources.tables import load
 
 
-@pytest.fixture(scope="module")
-def spark():
-    from pyspark.sql import SparkSession
-
-    return (SparkSession.builder.master("local[4]").config("spark.sql.shuffle.partitions", "8")
-            .config("spark.sql.session.timeZone", "UTC").config("spark.ui.enabled", "false").getOrCreate())
-
-
 def replay(requests):
     """Apply requests one at a time in seq order: the last delay set per key stays."""
     state = {}
@@ -53,15 +38,13 @@ def test_latest_request_decides_and_odd_rows(spark):
     assert out["b"]["json"] is None and out["e"]["json"] is None
 
 
-def test_whole_task_log_matches_replay(spark):
-    small = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-    requests, _ = refresh_input(load(spark, small, "ops_events"))
-    expected = replay([(r["row_id"], r["delay"], r["seq"]) for r in requests.collect()])
-    out = {r["row_id"]: r for r in row_json_snapshot_of_tasks(spark, small).collect()}
-    assert len(expected) > 0
-    assert set(out) == set(expected)
-    for k, delay in expected.items():
-        assert out[k]["delay"] == delay
-        assert out[k]["published"] == (delay > 0)
-        if delay > 0:
-            assert json.loads(out[k]["json"]).get("row_id") == k
+def test_whole_inventory_matches_a_replay(spark, small_dir):
+    requests = load(spark, small_dir, "row_refreshes").collect()
+    rows = {r.row_id: r for r in load(spark, small_dir, "inventory_rows").collect()}
+    expected = replay([(r.row_id, r.delay_s, r.seq) for r in requests])
+    out = {r["row_id"]: r for r in inventory_snapshot(spark, small_dir).collect()}
+    assert set(out) == set(expected) and expected
+    for key, delay in expected.items():
+        assert out[key]["published"] == (delay > 0 and key in rows)
+        if out[key]["published"]:
+            assert json.loads(out[key]["json"]).get("data") == rows[key].data

@@ -165,8 +165,7 @@ def due_tasks(spark: SparkSession, data_dir: str, as_of: datetime | None = None)
 def row_json_snapshot(requests: DataFrame, rows: DataFrame, key: str = "row_id") -> DataFrame:
     """The published JSON snapshot of a row cache after its refresh requests.
 
-    ``requests`` holds ``key``, ``delay`` (milliseconds between refreshes; null
-    counts as 0) and ``seq``.  Only the latest request of a key (greatest
+    ``requests`` holds ``key``, ``delay`` (time between refreshes; null counts as 0) and ``seq``.  Only the latest request of a key (greatest
     ``seq``) counts: a positive delay keeps the key's row published as JSON,
     zero or less withdraws it.  ``rows`` holds at most one row per ``key``; all
     of its columns go into the JSON text.  Returns one row per requested key:
@@ -181,3 +180,9 @@ def row_json_snapshot(requests: DataFrame, rows: DataFrame, key: str = "row_id")
     j = latest.join(body, latest[key].eqNullSafe(body["_k"]), "left")
     published = (F.col("delay") > 0) & F.col("_json").isNotNull()
     return j.select(key, "delay", published.alias("published"), F.when(published, F.col("_json")).alias("json"))
+
+
+def inventory_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The inventory rows that are published as JSON after all requests to refresh or withdraw them."""
+    requests = load(spark, data_dir, "row_refreshes").select("row_id", F.col("delay_s").alias("delay"), "seq")
+    return row_json_snapshot(requests, load(spark, data_dir, "inventory_rows"))

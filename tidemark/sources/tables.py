@@ -57,6 +57,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "skill_lists": _schema(
         ("seq", _L), ("kind", _S), ("owner_id", _S), ("skills", T.ArrayType(_S)), ("applied_job", _S),
     ),
+    "inventory_rows": _schema(("row_id", _S), ("data", _S), ("updated", _TS)),
+    "row_refreshes": _schema(("seq", _L), ("ts", _TS), ("row_id", _S), ("delay_s", _L)),
 }
 
 
