@@ -126,7 +126,7 @@ def replay_safe_window_avg(spark: SparkSession, data_dir: str, run: str | None =
     def process(batch: DataFrame, batch_id: int) -> None:
         windows.process(batch, batch_id)
         delivered = read_batches(spark, f"{job.folder}/delivered_{batch_id % 2}")
-        if delivered is not None and delivered.first()["batch_id"] == batch_id:
+        if delivered is not None and delivered.first()["last"] == batch_id:
             return
         rows = read_batches(spark, f"{job.folder}/results")
         if rows is not None and "batch_id" in rows.columns:
@@ -135,7 +135,7 @@ def replay_safe_window_avg(spark: SparkSession, data_dir: str, run: str | None =
             if show:
                 for r in rows.toLocalIterator():
                     print(f"({r['window_end_text']},{r['avg_temperature']})")
-        job.note("delivered", batch_id, batch_id=F.lit(batch_id))
+        job.note("delivered", batch_id, last=F.lit(batch_id))
 
     job.process_all(stream(spark, data_dir, "readings", files_per_trigger), process)
     return united(read_batches(spark, sink), windows.still_open()).distinct()
