@@ -99,7 +99,7 @@ def test_secrets_licences_and_fingerprints(spark, folder, texts):
     assert found[first + 1].n_assign == 0 and found[first + 1].spans == ""
     found = rows(spark, folder, queries.licenses_found)
     assert (found[first].n_base, found[first].first_word, found[first].base_labels) == (1, 0, "mit")
-    assert (found[first + 5].base_labels, found[first + 5].first_word, found[first + 5].last_word) == ("apache-2,cc-by-nc", 0, 4)
+    assert (found[first + 5].base_labels, found[first + 5].first_word, found[first + 5].last_word) == ("apache-2,cc-by-nc", 0, 5)
     assert found[first + 2].n_words == 0 and found[first + 2].first_word is None and found[first + 2].labels == ""
     for i, row in rows(spark, folder, queries.document_fingerprints).items():
         text, following = texts[i] or "", texts[i - 1] or ""
