@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.operators.holders import holders
 from tidemark.sources.tables import load
 
 
@@ -33,20 +34,10 @@ def job_qualification(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def job_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Relational division: jobs whose whole (non-empty) requirement a candidate holds.
-
-    A job is compared only with candidates who hold the rarest skill that it requires, so
-    a skill that everyone has doesn't pair each candidate with each job.
-    """
+    """Relational division: jobs whose whole (non-empty) requirement a candidate holds."""
     lists = load(spark, data_dir, "skill_lists")
     held = lists.where(F.col("kind") == "candidate").select(
-        F.col("owner_id").alias("candidate_id"), F.explode(F.coalesce("skills", F.array())).alias("skill")).where(
-        F.col("skill").isNotNull()).distinct()
-    holders = held.groupBy("skill").agg(F.count(F.lit(1)).alias("n"))
-    req = required_skills(lists).join(holders, "skill", "left").fillna(0, ["n"])
-    rarest = req.groupBy("job").agg(F.min(F.struct("n", "skill"))["skill"].alias("skill"), (F.count("*") - 1).alias("others"))
-    pairs = held.join(rarest, "skill").select("candidate_id", "job", "others", F.col("skill").alias("rarest"))
-    rest = pairs.where("others > 0").join(req.select("job", "skill"), "job").where("skill != rarest")
-    rest = rest.join(held, ["candidate_id", "skill"]).groupBy("candidate_id", "job", "others").agg(F.count("*").alias("k"))
-    whole = pairs.where("others = 0").select("candidate_id", "job").unionByName(rest.where("k = others").select("candidate_id", "job"))
-    return whole.withColumnRenamed("job", "job_id")
+        F.col("owner_id").alias("item"), F.explode(F.coalesce("skills", F.array())).alias("term")).where(
+        F.col("term").isNotNull())
+    required = required_skills(lists).select(F.col("job").alias("search"), F.col("skill").alias("gid"), F.col("skill").alias("term"))
+    return holders(required, held).select(F.col("item").alias("candidate_id"), F.col("search").alias("job_id"))
