@@ -29,7 +29,7 @@ def _mean_celsius(rows: DataFrame) -> DataFrame:
 
 
 def avg_temperature_stream(spark: SparkSession, data_dir: str, run: str | None = None,
-                           files_per_trigger: int | None = 1) -> DataFrame:
+                           files_per_trigger: int | None = None) -> DataFrame:
     """Mean Celsius per sensor per 1 s window behind a 5 s watermark, as a stream.
 
     Results are written to a table as windows close. At the end of input the
@@ -64,7 +64,7 @@ class WindowMeanFiles:
     so lines are neither lost nor repeated, wherever the job stops.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, run: str | None, files_per_trigger: int | None = 1):
+    def __init__(self, spark: SparkSession, data_dir: str, run: str | None, files_per_trigger: int | None = None):
         self.job = StreamJob(spark, "window_avg_files", run)
         self.windows = ExactWindowStream(self.job, 1, 5_000, ["temperature"], _global_mean(spark))
         self.readings = stream(spark, data_dir, "readings", files_per_trigger)
@@ -93,7 +93,7 @@ class WindowMeanFiles:
 
 
 def exactly_once_window_avg_files(spark: SparkSession, data_dir: str, run: str | None = None,
-                                  files_per_trigger: int | None = 1) -> DataFrame:
+                                  files_per_trigger: int | None = None) -> DataFrame:
     """Write the lines of :class:`WindowMeanFiles` for everything available, and read them back.
 
     Lines of windows still open at the end of input are returned too, but not
@@ -113,7 +113,7 @@ def _lines(results: DataFrame) -> DataFrame:
 
 
 def replay_safe_window_avg(spark: SparkSession, data_dir: str, run: str | None = None,
-                           files_per_trigger: int | None = 1, show: bool = True) -> DataFrame:
+                           files_per_trigger: int | None = None, show: bool = True) -> DataFrame:
     """The same global 1 s means, delivered to a plain (appending) sink once per
     completed micro-batch; batch ids already delivered are skipped on replay,
     so delivery is at least once.  Windows still open at the end of input are
@@ -142,7 +142,7 @@ def replay_safe_window_avg(spark: SparkSession, data_dir: str, run: str | None =
 
 
 def sensor_upsert_stream(spark: SparkSession, data_dir: str, run: str | None = None,
-                         files_per_trigger: int | None = 1) -> DataFrame:
+                         files_per_trigger: int | None = None) -> DataFrame:
     """Keyed table of each sensor's last temperature (by seq).
 
     Each batch upserts its latest row per sensor; the live row of a sensor is
@@ -163,7 +163,7 @@ def sensor_upsert_stream(spark: SparkSession, data_dir: str, run: str | None = N
 
 
 def latest_window_max_stream(spark: SparkSession, data_dir: str, run: str | None = None,
-                             files_per_trigger: int | None = 1) -> DataFrame:
+                             files_per_trigger: int | None = None) -> DataFrame:
     """Lookup table of each sensor's maximum in its most recent closed 10 s window.
 
     The table is kept current as windows close.  The returned rows also count the
@@ -200,7 +200,7 @@ def _live(spark: SparkSession, data_dir: str, table: str, job: str, build, keys,
 
 
 def live_item_popularity(spark: SparkSession, data_dir: str, run: str | None = None,
-                         files_per_trigger: int | None = 1) -> DataFrame:
+                         files_per_trigger: int | None = None) -> DataFrame:
     def build(web: DataFrame) -> DataFrame:
         v = web.where((F.col("kind") == "view") & F.col("item").isNotNull())
         return v.groupBy("item").agg(F.count(F.lit(1)).alias("views"))
@@ -209,7 +209,7 @@ def live_item_popularity(spark: SparkSession, data_dir: str, run: str | None = N
 
 
 def live_cart_state(spark: SparkSession, data_dir: str, run: str | None = None,
-                    files_per_trigger: int | None = 1) -> DataFrame:
+                    files_per_trigger: int | None = None) -> DataFrame:
     """Carts kept current; a line whose last quantity is <= 0 is sent as a tombstone."""
 
     def build(web: DataFrame) -> DataFrame:
@@ -221,7 +221,7 @@ def live_cart_state(spark: SparkSession, data_dir: str, run: str | None = None,
 
 
 def live_session_table(spark: SparkSession, data_dir: str, run: str | None = None,
-                       files_per_trigger: int | None = 1) -> DataFrame:
+                       files_per_trigger: int | None = None) -> DataFrame:
     def build(web: DataFrame) -> DataFrame:
         s = web.where(F.col("kind").isin("login", "view"))
         g = s.groupBy("token").agg(F.max(F.when(F.col("user_name").isNotNull(), F.struct("seq", "user_name"))).alias("u"),
@@ -232,7 +232,7 @@ def live_session_table(spark: SparkSession, data_dir: str, run: str | None = Non
 
 
 def live_common_logs(spark: SparkSession, data_dir: str, run: str | None = None,
-                     files_per_trigger: int | None = 1) -> DataFrame:
+                     files_per_trigger: int | None = None) -> DataFrame:
     def build(ops: DataFrame) -> DataFrame:
         logs = ops.where((F.col("kind") == "log") & F.col("message").isNotNull())
         return logs.groupBy("name", "severity", utc_hour("ts").alias("hour"), "message").agg(
@@ -243,7 +243,7 @@ def live_common_logs(spark: SparkSession, data_dir: str, run: str | None = None,
 
 
 def live_multi_resolution_counters(spark: SparkSession, data_dir: str, run: str | None = None,
-                                   files_per_trigger: int | None = 1) -> DataFrame:
+                                   files_per_trigger: int | None = None) -> DataFrame:
     """Counters at every precision, kept current; each increment is fanned out to
     the seven precisions before the streaming aggregation."""
 
@@ -261,7 +261,7 @@ def live_multi_resolution_counters(spark: SparkSession, data_dir: str, run: str
 
 
 def live_context_stats(spark: SparkSession, data_dir: str, run: str | None = None,
-                       files_per_trigger: int | None = 1) -> DataFrame:
+                       files_per_trigger: int | None = None) -> DataFrame:
     def build(ops: DataFrame) -> DataFrame:
         s = ops.where((F.col("kind") == "stat") & F.col("value").isNotNull())
         return s.groupBy("context", F.col("name").alias("type"), utc_hour("ts").alias("hour")).agg(
@@ -278,7 +278,7 @@ def live_context_stats(spark: SparkSession, data_dir: str, run: str | None = Non
 
 
 def live_inverted_index(spark: SparkSession, data_dir: str, run: str | None = None,
-                        files_per_trigger: int | None = 1) -> DataFrame:
+                        files_per_trigger: int | None = None) -> DataFrame:
     """Postings appended per micro-batch for articles not indexed before.
 
     The least-seq post of each new article is indexed; articles already in the
@@ -302,7 +302,7 @@ def live_inverted_index(spark: SparkSession, data_dir: str, run: str | None = No
 
 
 def live_unique_visitors(spark: SparkSession, data_dir: str, run: str | None = None,
-                         files_per_trigger: int | None = 1) -> DataFrame:
+                         files_per_trigger: int | None = None) -> DataFrame:
     """Distinct visitors per UTC hour, each hour emitted once when it closes
     behind a one-hour watermark; the visitor sets of an hour are held only
     while it is open."""
@@ -323,7 +323,7 @@ def live_unique_visitors(spark: SparkSession, data_dir: str, run: str | None = N
 # --- fraud -------------------------------------------------------------------------------------
 
 def fraud_alerts_stream(spark: SparkSession, data_dir: str, run: str | None = None,
-                        files_per_trigger: int | None = 1, console: bool = True, within_ms: int = 60_000) -> DataFrame:
+                        files_per_trigger: int | None = None, console: bool = True, within_ms: int = 60_000) -> DataFrame:
     """Stream of probe-then-large-charge alerts.
 
     Between batches only the last charge of each account is kept, and only while it can

@@ -19,7 +19,7 @@ from tidemark.streaming.sinks import StreamJob, united
 from tidemark.streaming.windows import ExactWindowStream
 
 
-def freezing_alarms(spark: SparkSession, data_dir: str, run: str | None = None, files_per_trigger: int | None = 1) -> DataFrame:
+def freezing_alarms(spark: SparkSession, data_dir: str, run: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
     """Pass all readings on to the output ``readings``, and alarms below 32 degrees to ``alarms``, which is returned."""
     job = StreamJob(spark, "freezing_alarms", run)
 
@@ -31,7 +31,7 @@ def freezing_alarms(spark: SparkSession, data_dir: str, run: str | None = None,
     return job.output("alarms", "seq long, sensor_id string, message string")
 
 
-def late_readings(spark: SparkSession, data_dir: str, run: str | None = None, files_per_trigger: int | None = 1,
+def late_readings(spark: SparkSession, data_dir: str, run: str | None = None, files_per_trigger: int | None = None,
                   delay_ms: int = 5_000) -> DataFrame:
     """Mark readings behind the watermark that they meet.  Late ones also go, as they came, to the output ``late``."""
     job = StreamJob(spark, "late_readings", run)
@@ -52,7 +52,7 @@ def late_readings(spark: SparkSession, data_dir: str, run: str | None = None, fi
     return job.output("readings", "seq long, sensor_id string, ts timestamp, late boolean")
 
 
-def window_counts(spark: SparkSession, data_dir: str, run: str | None = None, files_per_trigger: int | None = 1) -> DataFrame:
+def window_counts(spark: SparkSession, data_dir: str, run: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
     """Readings per sensor and 10 s window.  Those that come after their window has closed go to the output ``late``."""
 
     def counts(rows: DataFrame) -> DataFrame:
@@ -90,7 +90,7 @@ def _exceedance_counts(spark, data_dir, run, files_per_trigger, threshold: float
 
 
 def key_exceedance_counts(spark: SparkSession, data_dir: str, run: str | None = None,
-                          files_per_trigger: int | None = 1) -> DataFrame:
+                          files_per_trigger: int | None = None) -> DataFrame:
     """Running counts of readings above 10 degrees per sensor and per shard; totals outlast restarts."""
     return _exceedance_counts(spark, data_dir, run, files_per_trigger, 10.0,
                               {"sensor_id": "sensor_count", "shard": "shard_count"},
@@ -98,13 +98,13 @@ def key_exceedance_counts(spark: SparkSession, data_dir: str, run: str | None =
 
 
 def shard_exceedance_counts(spark: SparkSession, data_dir: str, run: str | None = None,
-                            files_per_trigger: int | None = 1) -> DataFrame:
+                            files_per_trigger: int | None = None) -> DataFrame:
     """Running counts of readings above 120 degrees per shard; totals outlast restarts."""
     return _exceedance_counts(spark, data_dir, run, files_per_trigger, 120.0, {"shard": "shard_count"},
                               "seq long, shard int, shard_count long")
 
 
-def rolling_max_reading(spark: SparkSession, data_dir: str, run: str | None = None, files_per_trigger: int | None = 1,
+def rolling_max_reading(spark: SparkSession, data_dir: str, run: str | None = None, files_per_trigger: int | None = None,
                         show: Callable[[DataFrame], None] = DataFrame.show) -> DataFrame:
     """For each reading its sensor's hottest so far, the later on equal temperatures.
 
