@@ -26,6 +26,7 @@ def _split(spark, src_dir, name, dest, parts):
     for i in range(parts):
         p = os.path.join(folder, f"part-{i:03d}.parquet")
         pq.write_table(table.slice(i * size, size), p)
+        os.utime(p, (1_700_000_000 + i,) * 2)  # a stream takes the oldest file first
         paths.append(p)
     return paths
 
@@ -48,9 +49,9 @@ def test_window_stream_matches_batch_across_batches_and_restart(spark, small_dir
     dest = str(tmp_path)
     paths = _stage(spark, small_dir, "readings", dest, 4)
     _release(paths[:2], dest, "readings")
-    jobs.avg_temperature_stream(spark, dest, run=f"t1-{RUN}")
+    jobs.avg_temperature_stream(spark, dest, run=f"t1-{RUN}", files_per_trigger=1)
     _release(paths[2:], dest, "readings")
-    resumed = jobs.avg_temperature_stream(spark, dest, run=f"t1-{RUN}")
+    resumed = jobs.avg_temperature_stream(spark, dest, run=f"t1-{RUN}", files_per_trigger=1)
     expected = sensors.avg_temperature_batch(spark, small_dir)
     assert_same(resumed, expected.toPandas())
 
@@ -70,7 +71,7 @@ def test_window_streams_resumed_twice_equal_the_batch_result(spark, tmp_path):
         for stream, batch in ((jobs.avg_temperature_stream, sensors.avg_temperature_batch),
                               (jobs.exactly_once_window_avg_files, sensors.global_window_avg_batch),
                               (jobs.replay_safe_window_avg, sensors.global_window_avg_batch)):
-            found = stream(spark, str(tmp_path), run=f"{stream.__name__}-{RUN}")
+            found = stream(spark, str(tmp_path), run=f"{stream.__name__}-{RUN}", files_per_trigger=1)
             assert_same(found, batch(spark, str(tmp_path)).toPandas())
 
 
@@ -78,17 +79,17 @@ def test_exactly_once_lines_and_replay_safe_delivery(spark, small_dir, tmp_path)
     dest = str(tmp_path)
     _split(spark, small_dir, "readings", dest, 3)
     expected = sensors.global_window_avg_batch(spark, small_dir).toPandas()
-    assert_same(jobs.exactly_once_window_avg_files(spark, dest, run=f"f1-{RUN}"), expected)
-    assert_same(jobs.replay_safe_window_avg(spark, dest, run=f"r1-{RUN}"), expected)
+    assert_same(jobs.exactly_once_window_avg_files(spark, dest, run=f"f1-{RUN}", files_per_trigger=1), expected)
+    assert_same(jobs.replay_safe_window_avg(spark, dest, run=f"r1-{RUN}", files_per_trigger=1), expected)
 
 
 def test_upsert_survives_a_replayed_prefix(spark, small_dir, tmp_path):
     dest = str(tmp_path)
     paths = _split(spark, small_dir, "readings", dest, 3)
-    first = jobs.sensor_upsert_stream(spark, dest, run=f"u1-{RUN}").toPandas()
+    first = jobs.sensor_upsert_stream(spark, dest, run=f"u1-{RUN}", files_per_trigger=1).toPandas()
     # deliver the first file again under a new name: the same rows arrive twice
     os.link(paths[0], paths[0].replace("part-000", "part-999"))
-    again = jobs.sensor_upsert_stream(spark, dest, run=f"u1-{RUN}")
+    again = jobs.sensor_upsert_stream(spark, dest, run=f"u1-{RUN}", files_per_trigger=1)
     assert_same(again, first)
     assert_same(again, sensors.latest_temperature(spark, small_dir).toPandas())
 
@@ -97,12 +98,12 @@ def test_live_counts_resume_without_double_counting(spark, small_dir, tmp_path):
     dest = str(tmp_path)
     paths = _stage(spark, small_dir, "web_events", dest, 3)
     _release(paths[:1], dest, "web_events")
-    jobs.live_item_popularity(spark, dest, run=f"p1-{RUN}")
+    jobs.live_item_popularity(spark, dest, run=f"p1-{RUN}", files_per_trigger=1)
     _release(paths[1:], dest, "web_events")
-    out = jobs.live_item_popularity(spark, dest, run=f"p1-{RUN}")
+    out = jobs.live_item_popularity(spark, dest, run=f"p1-{RUN}", files_per_trigger=1)
     expected = shop.item_popularity(spark, small_dir).select("item", "views").toPandas()
     assert_same(out, expected)
-    carts = jobs.live_cart_state(spark, dest, run=f"c1-{RUN}")
+    carts = jobs.live_cart_state(spark, dest, run=f"c1-{RUN}", files_per_trigger=1)
     assert_same(carts, shop.cart_state(spark, small_dir).toPandas())
 
 
@@ -110,11 +111,11 @@ def test_fraud_stream_alerts_once_across_restart_and_replay(spark, small_dir, tm
     dest = str(tmp_path)
     paths = _stage(spark, small_dir, "transactions", dest, 4)
     _release(paths[:2], dest, "transactions")
-    jobs.fraud_alerts_stream(spark, dest, run=f"a1-{RUN}")
+    jobs.fraud_alerts_stream(spark, dest, run=f"a1-{RUN}", files_per_trigger=1)
     _release(paths[2:], dest, "transactions")
     # the second file arrives again under a new name: its rows must not alert twice
     os.link(paths[1], os.path.join(dest, "transactions.parquet", "part-999.parquet"))
-    out = jobs.fraud_alerts_stream(spark, dest, run=f"a1-{RUN}")
+    out = jobs.fraud_alerts_stream(spark, dest, run=f"a1-{RUN}", files_per_trigger=1)
     assert_same(out, sensors.fraud_alerts_batch(spark, small_dir).toPandas())
 
 
