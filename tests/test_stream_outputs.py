@@ -30,7 +30,7 @@ def resumed_twice(spark, job, parts, dest, name, **options):
     os.makedirs(os.path.join(dest, f"{name}.parquet"))
     for files in parts[1]:
         _release(files, dest, name)
-        found = job(spark, dest, run=f"{job.__name__}-{RUN}", **options)
+        found = job(spark, dest, run=f"{job.__name__}-{RUN}", files_per_trigger=1, **options)
     return found
 
 
