@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import scan
 from tidemark.operators.ranking import global_index, rank_within
+from tidemark.operators.keyed import keyed_scan_input
 from tidemark.operators.watermarks import arrival_watermark
 
 
@@ -85,3 +86,11 @@ def test_buckets_stay_small_with_an_outlier_and_many_equal_times(spark):
     for r in sorted((r for r in rows if r.ts is not None), key=lambda r: (r.ts, r.seq)):
         total += r.v
         assert sums[r.seq] == total
+
+
+def test_more_rows_make_more_tasks_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(scan, "ROWS_PER_TASK", 10, raising=False)
+    rows = spark.range(2000).selectExpr("id AS seq", "id % 50 AS key", "timestamp_seconds(id) AS ts")
+    for dealt in (keyed_scan_input(rows, ["key"], "seq"), arrival_watermark(rows, 5_000, rows_per_bucket=10)):
+        sizes = dealt.groupBy(F.spark_partition_id()).count().agg(F.max("count"), F.sum("count")).first()
+        assert sizes[0] <= 200 and sizes[1] == 2000

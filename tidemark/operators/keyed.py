@@ -18,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from tidemark.operators.scan import (
     BUCKET,
     DEFAULT_ROWS_PER_BUCKET,
+    dealt,
     distinct_on,
     last_before,
     running_before,
@@ -32,10 +33,8 @@ def keyed_scan_input(
 ) -> DataFrame:
     """Bucket ``df`` by ``order`` and co-partition it by ``(keys, bucket)``,
     dropping rows that repeat ``unique`` within that partitioning."""
-    d = with_buckets(df, order, rows_per_bucket)
-    if unique is None:
-        return d.repartition(*[F.col(k) for k in keys], F.col(BUCKET))
-    return distinct_on(d, [unique], [*keys, BUCKET])
+    d = with_buckets(df, order, rows_per_bucket, keys=keys)
+    return d if unique is None else distinct_on(d, [unique], [*keys, BUCKET])
 
 
 def previous_value(
@@ -64,13 +63,14 @@ def finish(df: DataFrame) -> DataFrame:
 
 def fold_sorted(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], fold: Callable[[tuple, Iterator[tuple]], Iterator[tuple]],
-    schema: str,
+    schema: str, rows: int = 0,
 ) -> DataFrame:
     """Run ``fold(key, rows)`` over the rows of each key in order, as they stream through a task.
 
     Rows come as tuples in the order of ``df.columns``, and ``fold`` yields tuples of
     ``schema``.  Only what ``fold`` itself keeps is held in memory.  Keys are split over
     tasks, so a key that may hold a large share of the rows needs a bucket among ``keys``.
+    ``rows`` says about how many there are, if they may be too many for the usual tasks.
     """
     places = [df.columns.index(k) for k in keys]
     arrow = to_arrow_schema(T.StructType.fromDDL(schema))
@@ -81,5 +81,4 @@ def fold_sorted(
         while part := list(islice(results, 10_000)):
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*part), arrow)], schema=arrow)
 
-    dealt = df.repartition(*[F.col(k) for k in keys])
-    return dealt.sortWithinPartitions(*keys, *order).mapInArrow(run, schema)
+    return dealt(df, keys, rows).sortWithinPartitions(*keys, *order).mapInArrow(run, schema)

@@ -28,6 +28,8 @@ from pyspark.sql import functions as F
 
 BUCKET = "_bucket"
 DEFAULT_ROWS_PER_BUCKET = 1 << 20
+#: About how many rows go to one task when they are dealt by key.
+ROWS_PER_TASK = 1 << 18
 
 
 def _order_value(df: DataFrame, order: str) -> Column:
@@ -35,18 +37,28 @@ def _order_value(df: DataFrame, order: str) -> Column:
     return F.unix_micros(F.col(order)) if dtype.startswith("timestamp") else F.col(order).cast("long")
 
 
+def dealt(df: DataFrame, keys: Sequence[str], rows: int) -> DataFrame:
+    """``df``, of about ``rows`` rows, dealt to tasks by ``keys``: more rows make more tasks, not larger ones."""
+    tasks = math.ceil(rows / ROWS_PER_TASK)
+    usual = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(*([tasks] if tasks > usual else []), *[F.col(k) for k in keys])
+
+
 def with_buckets(
-    df: DataFrame, order: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET, ties: Column | None = None
+    df: DataFrame, order: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET, ties: Column | None = None,
+    keys: Sequence[str] | None = None,
 ) -> DataFrame:
     """Add ``_bucket``: contiguous ranges of ``order`` holding about ``rows_per_bucket`` rows.
 
     The bounds are approximate quantiles, so outlying values don't crowd the others
     into one bucket.  A value that fills buckets by itself is split by ``ties``, a
     number that rises with the rest of the order (null for rows that come first).
-    Rows without an ``order`` value have no bucket.
+    Rows without an ``order`` value have no bucket.  With ``keys`` the rows are dealt to
+    tasks by these and the bucket, which the scans below then need no shuffle for.
     """
     d = df.withColumn("_at", _order_value(df, order).cast("double"))
-    buckets = math.ceil(d.agg(F.count("_at")).first()[0] / max(1, rows_per_bucket))
+    rows = d.agg(F.count("_at")).first()[0]
+    buckets = math.ceil(rows / max(1, rows_per_bucket))
     cuts = d.approxQuantile("_at", [i / buckets for i in range(1, buckets)], 0.1 / buckets) if buckets > 1 else [0.0]
     full = sorted({low for low, high in pairwise(cuts) if low == high})
     bounds = sorted({*cuts, *(math.nextafter(value, math.inf) for value in full)})
@@ -54,7 +66,8 @@ def with_buckets(
     d = ranges.transform(d)
     bucket = F.when(F.col("_at").isNotNull(), F.col("_range").cast("long"))
     if not full or ties is None:
-        return d.withColumn(BUCKET, bucket).drop("_at", "_range")
+        d = d.withColumn(BUCKET, bucket).drop("_at", "_range")
+        return d if keys is None else dealt(d, [*keys, BUCKET], rows)
     d = d.withColumn("_tie", ties)
     spans = (
         d.where(F.col("_at").isin(full))
@@ -64,18 +77,18 @@ def with_buckets(
     most = spans.agg(F.max("_parts")).first()[0]
     part = F.floor((F.col("_tie") - F.col("_lo")) * F.col("_parts") / (F.col("_hi") - F.col("_lo") + 1))
     d = d.join(spans, "_at", "left").withColumn(BUCKET, bucket * most + F.coalesce(part, F.lit(0)))
-    return d.drop("_at", "_range", "_tie", "_lo", "_hi", "_parts")
+    d = d.drop("_at", "_range", "_tie", "_lo", "_hi", "_parts")
+    return d if keys is None else dealt(d, [*keys, BUCKET], rows)
 
 
 def distinct_on(df: DataFrame, unique: Sequence[str], partition: Sequence[str]) -> DataFrame:
-    """Keep one row per ``unique`` value, shuffling only by ``partition``.
+    """Keep one row per ``unique`` value of a frame that is dealt by ``partition``.
 
     ``unique`` must determine ``partition`` (e.g. ``seq`` determines its
     bucket and, for exact replays, its key), so the de-duplication shares the
     exchange that the following ordered window needs.
     """
-    keys = list(dict.fromkeys([*partition, *unique]))
-    return df.repartition(*[F.col(c) for c in partition]).dropDuplicates(keys)
+    return df.dropDuplicates(list(dict.fromkeys([*partition, *unique])))
 
 
 def running_before(

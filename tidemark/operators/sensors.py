@@ -100,7 +100,7 @@ def fire_alerts(readings: DataFrame, controls: DataFrame, limit: float = 100.0)
     """
     smoke = controls.where(F.col("kind") == "smoke").dropDuplicates(["seq"])
     m = _merge_controls(readings, smoke)
-    m = with_buckets(m, "ts", ties=_arrival_of_readings())
+    m = with_buckets(m, "ts", ties=_arrival_of_readings(), keys=[])
     m = last_before(m, F.when(F.col("_kord") == 0, F.coalesce(F.col("level"), F.lit("Low"))), "cur_level",
                     ["ts", "_kord", "seq"])
     out = m.where((F.col("_kord") == 1) & (F.col("temperature") > limit) & (F.col("cur_level") == "High"))
@@ -115,7 +115,7 @@ def gated_forwarding(readings: DataFrame, controls: DataFrame) -> DataFrame:
     """
     switches = controls.where((F.col("kind") == "switch") & F.col("sensor_id").isNotNull()).dropDuplicates(["seq"])
     m = _merge_controls(readings, switches)
-    m = with_buckets(m, "ts", ties=_arrival_of_readings()).repartition("sensor_id", BUCKET)
+    m = with_buckets(m, "ts", ties=_arrival_of_readings(), keys=["sensor_id"])
     deadline = F.when(F.col("_kord") == 0, plus_millis("ts", F.coalesce(F.col("duration_ms"), F.lit(0))))
     m = running_max_before(m, ["sensor_id"], ["ts", "_kord", "seq"], deadline, "deadline")
     out = m.where((F.col("_kord") == 1) & F.col("deadline").isNotNull() & (F.col("ts") < F.col("deadline")))
@@ -133,7 +133,7 @@ def dynamic_threshold_alerts(readings: DataFrame, controls: DataFrame) -> DataFr
     ).dropDuplicates(["seq"])
     r = readings.where(F.col("temperature").isNotNull())
     m = _merge_controls(r, th)
-    m = with_buckets(m, "ts", ties=_arrival_of_readings()).repartition("sensor_id", BUCKET)
+    m = with_buckets(m, "ts", ties=_arrival_of_readings(), keys=["sensor_id"])
     order = ["ts", "_kord", "seq"]
     m = previous_value(m, ["sensor_id"], order, F.when(F.col("_kord") == 0, F.col("threshold")), "rule")
     m = previous_value(m, ["sensor_id"], order, F.when(F.col("_kord") == 1, F.col("temperature")), "prev")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.expressions import plus_millis
-from tidemark.operators.scan import BUCKET, DEFAULT_ROWS_PER_BUCKET, distinct_on, running_before, with_buckets
+from tidemark.operators.scan import BUCKET, ROWS_PER_TASK, distinct_on, running_before, with_buckets
 
 
 def arrival_watermark(
@@ -25,7 +25,7 @@ def arrival_watermark(
     advance: Column | None = None,
     initial_high: Column | None = None,
     dedupe: bool = True,
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    rows_per_bucket: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """Add ``out``: greatest ``advance`` (default: ``ts``) over rows with a
     smaller ``order``, minus ``delay_ms``; null when there is none.
@@ -34,7 +34,7 @@ def arrival_watermark(
     (punctuated watermarks).  ``initial_high`` is a high-water mark carried
     in from earlier input.  With ``dedupe`` rows repeating ``order`` count once.
     """
-    d = with_buckets(df, order, rows_per_bucket)
+    d = with_buckets(df, order, rows_per_bucket, keys=[])
     if dedupe:
         d = distinct_on(d, [order], [BUCKET])
     value = F.col(ts) if advance is None else advance
