@@ -148,10 +148,9 @@ def rolling_sum(readings: DataFrame) -> DataFrame:
     """Running temperature sum per sensor, with the ts and shard of its first reading."""
     r = readings.where(F.col("temperature").isNotNull())
     d = keyed_scan_input(r, ["sensor_id"], "seq")
+    d = running(d, ["sensor_id"], ["seq"], F.struct("seq", "ts", "shard"), "f", "min")
     d = running(d, ["sensor_id"], ["seq"], F.col("temperature"), "sum_temperature", "sum")
-    first = d.groupBy("sensor_id").agg(F.min(F.struct("seq", "ts", "shard")).alias("f"))
-    d = finish(d).join(first, "sensor_id")
-    return d.select("seq", "sensor_id", "sum_temperature", F.col("f.ts").alias("first_ts"),
+    return finish(d).select("seq", "sensor_id", "sum_temperature", F.col("f.ts").alias("first_ts"),
                     F.col("f.shard").alias("first_shard"))
 
 
