@@ -194,6 +194,8 @@ def rising_alerts(readings: DataFrame, as_of=None, rise_ms: int = 1000) -> DataF
     Falls split each sensor's readings into independent runs; the timer chain
     of a run is folded over its rows as they stream by in order.
     """
+    n, newest = readings.agg(F.count("*"), F.max("ts")).first()
+    as_of = newest if as_of is None else as_of
     r = readings.where(F.col("temperature").isNotNull())
     d = keyed_scan_input(r, ["sensor_id"], "seq")
     d = previous_value(d, ["sensor_id"], ["seq"], F.col("temperature"), "prev")
@@ -222,9 +224,9 @@ def rising_alerts(readings: DataFrame, as_of=None, rise_ms: int = 1000) -> DataF
             yield *key, pending, False
 
     rows = d.select("sensor_id", "run", "seq", "clock", "rise", "fall")
-    timed = fold_sorted(rows, ["sensor_id", "run"], ["seq"], timers, "sensor_id string, run long, fire_ts timestamp, fired boolean")
+    schema = "sensor_id string, run long, fire_ts timestamp, fired boolean"
+    timed = fold_sorted(rows, ["sensor_id", "run"], ["seq"], timers, schema, rows=n)
     last_run = d.groupBy("sensor_id").agg(F.max("run").alias("last_run"))
-    as_of = readings.agg(F.max("ts")).first()[0] if as_of is None else as_of
     at_end = (F.col("run") == F.col("last_run")) & (F.col("fire_ts") <= F.lit(as_of).cast("timestamp"))
     fires = timed.join(last_run, "sensor_id").where(F.col("fired") | at_end).select("sensor_id", "fire_ts")
     return fires.withColumn(
