@@ -3,8 +3,11 @@
 import datetime as dt
 import os
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+
 from tidemark.sources.tables import SCHEMAS
-from tidemark.streaming import readings
+from tidemark.streaming import readings, records
 
 
 def test_small_files_are_taken_together(spark, tmp_path):
@@ -21,3 +24,25 @@ def test_small_files_are_taken_together(spark, tmp_path):
                 os.utime(file, (1_000 + i, 1_000 + i))
     found = readings.shard_exceedance_counts(spark, str(tmp_path))
     assert sorted(r["shard_count"] for r in found.collect()) == list(range(1, 16))
+
+
+def test_large_files_in_another_order_lose_no_line(spark, tmp_path):
+    folder = tmp_path / "feed_lines.parquet"
+    folder.mkdir()
+    start = 1_709_251_200_000
+    for i, line in enumerate((20, 10, 0)):
+        rows = pa.table({
+            "source": ["words"] * 2, "line_no": [line, line + 1],
+            "value": [f"{start + 10_000 * n},key,1" for n in (line, line + 1)],
+            "arrived": pa.array([dt.datetime(2024, 3, 1)] * 2, pa.timestamp("us", "UTC")),
+        })
+        data = pa.BufferOutputStream()
+        pq.write_table(rows, data)
+        data = data.getvalue().to_pybytes()
+        footer = len(data) - 8 - int.from_bytes(data[-8:-4], "little")
+        with open(folder / f"part-{i}.parquet", "wb") as file:
+            file.write(data[:footer])
+            file.seek(400 << 20, os.SEEK_CUR)  # an unused hole makes the file long without filling the disk
+            file.write(data[footer:])
+        os.utime(folder / f"part-{i}.parquet", (1_000 + i,) * 2)
+    assert records.multi_record_window_sums(spark, str(tmp_path)).count() == 6
