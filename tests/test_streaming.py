@@ -83,6 +83,12 @@ def test_exactly_once_lines_and_replay_safe_delivery(spark, small_dir, tmp_path)
     assert_same(jobs.replay_safe_window_avg(spark, dest, run=f"r1-{RUN}", files_per_trigger=1), expected)
 
 
+def test_delivered_rows_are_printed_without_passing_through_the_driver(spark, small_dir, monkeypatch):
+    monkeypatch.delattr(type(spark.range(1)), "toLocalIterator")
+    expected = sensors.global_window_avg_batch(spark, small_dir).toPandas()
+    assert_same(jobs.replay_safe_window_avg(spark, small_dir, run=f"r2-{RUN}"), expected)
+
+
 def test_upsert_survives_a_replayed_prefix(spark, small_dir, tmp_path):
     dest = str(tmp_path)
     paths = _split(spark, small_dir, "readings", dest, 3)

@@ -117,8 +117,8 @@ def replay_safe_window_avg(spark: SparkSession, data_dir: str, run: str | None =
     """The same global 1 s means, delivered to a plain (appending) sink once per
     completed micro-batch; batch ids already delivered are skipped on replay,
     so delivery is at least once.  Windows still open at the end of input are
-    returned but not delivered, as a resumed run may still change them.  Each
-    delivered row is printed unless ``show`` is off."""
+    returned but not delivered, as a resumed run may still change them.  Unless ``show``
+    is off, each delivered row is printed to the standard error of the worker that has it."""
     job = StreamJob(spark, "replay_safe_window_avg", run)
     windows = ExactWindowStream(job, 1, 5_000, ["temperature"], _global_mean(spark))
     sink = f"{job.folder}/sink"
@@ -133,8 +133,7 @@ def replay_safe_window_avg(spark: SparkSession, data_dir: str, run: str | None =
             rows = rows.where(F.col("batch_id") == batch_id).drop("batch_id")
             rows.write.mode("append").parquet(sink)
             if show:
-                for r in rows.toLocalIterator():
-                    print(f"({r['window_end_text']},{r['avg_temperature']})")
+                rows.foreach(lambda r: print(f"({r['window_end_text']},{r['avg_temperature']})", file=sys.stderr))
         job.note("delivered", batch_id, last=F.lit(batch_id))
 
     job.process_all(stream(spark, data_dir, "readings", files_per_trigger), process)
