@@ -46,3 +46,8 @@ def test_large_files_in_another_order_lose_no_line(spark, tmp_path):
             file.write(data[footer:])
         os.utime(folder / f"part-{i}.parquet", (1_000 + i,) * 2)
     assert records.multi_record_window_sums(spark, str(tmp_path)).count() == 6
+
+
+def test_single_file_named_by_a_url(spark, small_dir):
+    found = [records.multi_record_window_sums(spark, place).count() for place in (small_dir, f"file://{small_dir}")]
+    assert found[0] == found[1] > 0
